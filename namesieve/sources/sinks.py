@@ -137,34 +137,46 @@ def upsert_scored_entries(
     spark: SparkSession,
     batch: DataFrame,
     target: str,
-    buckets: int = 16,
+    buckets: int = 8,
     rules: ScoreRules = DEFAULT_RULES,
 ) -> None:
     """Merge a batch of entries into the scored table at ``target``, keyed by entry id.
 
-    The table is partitioned by a hash bucket of the id. For each bucket the
-    batch touches, the rows whose id is not in the batch are kept, the
-    batch's scored rows are added, and only those buckets are rewritten with
-    dynamic partition overwrite. Merging the same batch again changes nothing.
+    The table is partitioned by a hash bucket of the id. The batch is scored,
+    and the rows of the buckets it touches are read back. Both are shuffled
+    once, on the bucket, and within each bucket every id keeps its batch row
+    if it has one and its stored row otherwise. Only the touched buckets are
+    rewritten (dynamic partition overwrite), one task and one file per
+    bucket. Merging the same batch again changes nothing. Choose ``buckets``
+    so that one bucket fits one task, and always merge a table with the same
+    bucket count.
     """
-    scored = distinct_entries(
-        scored_features(batch, "name", rules).select(*SCORED_ENTRY_COLUMNS)
-    ).withColumn("bucket", bucket_of("entry_id", buckets))
+    columns = list(SCORED_ENTRY_COLUMNS)
+    scored = (
+        scored_features(batch, "name", rules)
+        .select(*columns)
+        .withColumn("bucket", bucket_of("entry_id", buckets))
+        .withColumn("from_batch", F.lit(1))
+    )
     schema = T.StructType(SCORED_ENTRY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
     try:
-        current = spark.read.schema(schema).parquet(target)
+        stored = spark.read.schema(schema).parquet(target)
     except AnalysisException:
-        current = None
-    if current is None:
-        merged = scored
-    else:
-        touched = scored.select("bucket").distinct()
-        kept = (
-            current.join(F.broadcast(touched), "bucket", "left_semi")
-            .join(scored.select("entry_id"), "entry_id", "left_anti")
-            .select(*schema.fieldNames())
-        )
-        merged = kept.unionByName(scored.select(*schema.fieldNames()))
+        stored = None
+    rows = scored
+    if stored is not None:
+        if buckets > 1:
+            touched = scored.select("bucket").distinct()
+            stored = stored.join(F.broadcast(touched), "bucket", "left_semi")
+        rows = stored.withColumn("from_batch", F.lit(0)).unionByName(scored)
+    payload = F.struct("from_batch", *[c for c in columns if c != "entry_id"])
+    merged = (
+        rows.repartition(buckets, "bucket")
+        .groupBy("bucket", "entry_id")
+        .agg(F.max(payload).alias("row"))
+        .select("entry_id", *[F.col(f"row.{c}").alias(c) for c in columns if c != "entry_id"], "bucket")
+        .select(*columns, "bucket")
+    )
     write_parquet(merged, target, partition_by=("bucket",), dynamic=True)
 
 
