@@ -83,15 +83,22 @@ def top_anomalies(
 
 
 def rank_top(scored: DataFrame, k: int = 10, name: str = "name", key: str | None = "entry_id") -> DataFrame:
-    """:func:`top_anomalies` over a table that already carries ``anomaly_score``."""
+    """:func:`top_anomalies` over a table that already carries ``anomaly_score``.
+
+    Scores are never negative and zeros sort last, so the top k rows of the
+    whole table, with the zeros then removed, are exactly the top k rows
+    above zero. Filtering after the limit keeps the filter from being pushed
+    below the feature projection, where it would evaluate every pattern twice.
+    """
     keep = [key] if key is not None else []
-    scored = scored.where(F.col("anomaly_score") > 0)
-    top = scored.select(*keep, name, "anomaly_score", "anomaly_category").orderBy(
-        *_ranking_order(name, key)
-    ).limit(k)
-    ranked = top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(*_ranking_order(name, key))).cast("int")
+    order = _ranking_order(name, key)
+    top = (
+        scored.select(*keep, name, "anomaly_score", "anomaly_category")
+        .orderBy(*order)
+        .limit(k)
+        .where(F.col("anomaly_score") > 0)
     )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *keep, name, "anomaly_score", "anomaly_category")
 
 
@@ -110,12 +117,14 @@ def top_anomalies_per_group(
     a large share of the rows costs no more to move than a small one.
     """
     keep = [key] if key is not None else []
-    scored = scored_features(df, name, rules).where(F.col("anomaly_score") > 0)
+    scored = scored_features(df, name, rules)
     window = Window.partitionBy(group).orderBy(*_ranking_order(name, key))
     ranked = scored.select(group, *keep, name, "anomaly_score").withColumn(
         "rank", F.row_number().over(window)
     )
-    return ranked.where(F.col("rank") <= k).select(
+    # Zeros rank after every positive score of their group, so dropping them
+    # after ranking leaves the ranks of the positive rows unchanged.
+    return ranked.where((F.col("rank") <= k) & (F.col("anomaly_score") > 0)).select(
         group, F.col("rank").cast("int").alias("rank"), *keep, name, "anomaly_score"
     )
 
