@@ -1,10 +1,11 @@
 """Entry-level operations: redelivered copies, validation and per-entry breakdowns.
 
-Copies of an entry are identical rows, so removing them is an aggregate on the
-entry id. Spark plans it with a partial aggregate in every task, which folds
-copies together before the shuffle even if one id were repeated on a large
-share of the rows. Operators that need one row per entry score first and
-keep only small columns before that shuffle.
+Copies of an entry are identical rows, so removing them is a ``distinct``
+over the columns an operator needs. Spark plans it as a hash aggregate with
+a partial step in every task, which folds copies together before the
+shuffle even if one id were repeated on a large share of the rows.
+Operators that need one row per entry score first and keep only small
+columns before that shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +24,14 @@ def redelivered_entries(df: DataFrame, key: str = "entry_id") -> DataFrame:
     return counts.where(F.col("copies") >= 2)
 
 
-def distinct_entries(df: DataFrame, key: str = "entry_id") -> DataFrame:
-    """One row per id. Copies are identical, so which one is kept does not matter."""
-    return df.dropDuplicates([key])
+def distinct_entries(df: DataFrame) -> DataFrame:
+    """One row per entry, for rows in which equal entry ids mean identical rows.
+
+    ``distinct`` keys a hash aggregate on the projected columns. Unlike
+    ``dropDuplicates`` on the id, whose ``first`` of string columns forces a
+    sort-based aggregate on both sides of the shuffle, it needs no sort.
+    """
+    return df.distinct()
 
 
 def scored_entries(
@@ -38,7 +44,7 @@ def scored_entries(
     scored = scored_features(df, "name", rules).select(
         key, *[c for c in columns if c != key], "anomaly_score", "anomaly_category"
     )
-    return distinct_entries(scored, key)
+    return distinct_entries(scored)
 
 
 QUARANTINE_REASONS = ("missing_source", "unknown_source", "time_order")

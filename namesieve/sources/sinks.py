@@ -105,7 +105,7 @@ def score_load_days(
     if days is not None:
         scored = scored.where(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
     clustered = clustered_for_partitions(scored.select(*SCORED_DAY_COLUMNS), "load_date", "entry_id")
-    rows = clustered.dropDuplicates(["load_date", "entry_id"])
+    rows = distinct_entries(clustered)
     write_parquet(rows, path, partition_by=("load_date",), dynamic=True)
 
 
