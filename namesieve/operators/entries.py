@@ -115,6 +115,27 @@ def source_quality_ranking(
     )
 
 
+def late_arrival_profile(entries: DataFrame, group: str = "source_id", lateness_hours: float = 2.0) -> DataFrame:
+    """Per group: distinct entries, how many were loaded more than ``lateness_hours``
+    after they were entered, their share, and the mean and largest delay in hours.
+
+    A NULL group is a group of its own. The delay is loaded_at - entered_at;
+    a negative delay (loaded before it was entered) is kept as it is.
+    """
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("entered_at")) / F.lit(3_600_000_000.0)
+    unique = distinct_entries(entries.select("entry_id", group, "entered_at", "loaded_at"))
+    per_group = unique.withColumn("delay_hours", delay).groupBy(group).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("delay_hours") > F.lit(float(lateness_hours))).alias("late_entries"),
+        F.avg("delay_hours").alias("avg_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    )
+    return per_group.select(
+        group, "entries", "late_entries", (F.col("late_entries") / F.col("entries")).alias("late_share"),
+        "avg_delay_hours", "max_delay_hours",
+    )
+
+
 def utc_date(ts):
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -155,6 +176,17 @@ def review_outcome_by_category(
 
 DISTINCT_SCORED_ENTRIES_SQL = scored_features_sql("(SELECT DISTINCT * FROM name_entries)")
 
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH e AS (
+  SELECT DISTINCT entry_id, source_id, entered_at, loaded_at FROM name_entries
+), d AS (
+  SELECT source_id, (epoch_us(loaded_at) - epoch_us(entered_at)) / 3600000000.0 AS delay_hours FROM e
+)
+SELECT source_id, count(*) AS entries, count(*) FILTER (WHERE delay_hours > 2) AS late_entries,
+  count(*) FILTER (WHERE delay_hours > 2) / count(*) AS late_share,
+  avg(delay_hours) AS avg_delay_hours, max(delay_hours) AS max_delay_hours
+FROM d GROUP BY source_id"""
+
 REDELIVERED_ENTRIES_SQL = """
 SELECT entry_id, count(*) AS copies FROM name_entries GROUP BY entry_id HAVING count(*) >= 2"""
 

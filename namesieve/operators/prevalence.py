@@ -266,6 +266,12 @@ SELECT c.source_id, s.source_code, c.total_records, c.null_count, c.empty_count,
 FROM ({wide_counts_sql(NAME_FEATURES_SQL, "source_id")}) AS c
 LEFT JOIN name_sources AS s ON s.source_id = c.source_id"""
 
+PREVALENCE_BY_LOCALE_SQL = f"""
+SELECT locale, total_records, null_count, empty_count, chinese_count, arabic_count, cyrillic_count,
+  with_periods, with_hyphens, with_apostrophes, with_titles, with_digits, with_special, with_accents,
+  purely_alpha
+FROM ({wide_counts_sql(NAME_FEATURES_SQL, "locale")})"""
+
 TITLE_PREFIX_COUNTS_SQL = f"""
 SELECT t.title, count(f.name_trimmed) AS rows
 FROM (VALUES ('mr.'), ('mrs.'), ('ms.'), ('dr.'), ('prof.'), ('sr.'), ('jr.')) AS t(title)

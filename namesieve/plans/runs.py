@@ -25,6 +25,7 @@ from namesieve.operators import (
     lengths,
     parts,
     prevalence,
+    reviews as R,
     scoring,
 )
 from namesieve.operators.entries import utc_date
@@ -151,6 +152,10 @@ def prevalence_by_source(spark, tables_dir):
     )
 
 
+def prevalence_by_locale(spark, tables_dir):
+    return prevalence.prevalence_by_group(_entries(spark, tables_dir), "locale")
+
+
 def flag_cooccurrence(spark, tables_dir):
     return prevalence.flag_cooccurrence(_entries(spark, tables_dir))
 
@@ -213,6 +218,14 @@ def redelivered_entries(spark, tables_dir):
     return E.redelivered_entries(_entries(spark, tables_dir))
 
 
+def late_arrival_profile(spark, tables_dir):
+    return E.late_arrival_profile(_entries(spark, tables_dir), "source_id")
+
+
+def reviewer_agreement(spark, tables_dir):
+    return R.reviewer_agreement(read_table(spark, tables_dir, "name_reviews"))
+
+
 def anomaly_share_by_source(spark, tables_dir):
     return E.anomaly_share_by_group(_entries(spark, tables_dir), "source_id")
 

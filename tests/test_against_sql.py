@@ -11,7 +11,17 @@ import pytest
 
 from helpers import assert_same_rows
 from conftest import duck
-from namesieve.operators import corrections, entries, examples, features, lengths, parts, prevalence, scoring
+from namesieve.operators import (
+    corrections,
+    entries,
+    examples,
+    features,
+    lengths,
+    parts,
+    prevalence,
+    reviews,
+    scoring,
+)
 from namesieve.plans import anomaly_job, parts_job, runs
 from namesieve.sources import sinks
 from namesieve.streaming import jobs as streams
@@ -39,6 +49,9 @@ CASES = {
     "distinct_name_prevalence": (runs.distinct_name_prevalence, prevalence.DISTINCT_NAME_PREVALENCE_SQL),
     "prevalence_by_source": (runs.prevalence_by_source, prevalence.PREVALENCE_BY_SOURCE_SQL),
     "flag_cooccurrence": (runs.flag_cooccurrence, prevalence.FLAG_COOCCURRENCE_SQL),
+    "prevalence_by_locale": (runs.prevalence_by_locale, prevalence.PREVALENCE_BY_LOCALE_SQL),
+    "late_arrival_profile": (runs.late_arrival_profile, entries.LATE_ARRIVAL_PROFILE_SQL),
+    "reviewer_agreement": (runs.reviewer_agreement, reviews.REVIEWER_AGREEMENT_SQL),
     "title_prefix_counts": (runs.title_prefix_counts, prevalence.TITLE_PREFIX_COUNTS_SQL),
     "name_length_stats": (runs.name_length_stats, lengths.NAME_LENGTH_STATS_SQL),
     "short_names": (runs.short_names, lengths.SHORT_NAMES_SQL),
