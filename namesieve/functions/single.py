@@ -1,7 +1,9 @@
 """Column builders for the fifteen features of a single name value.
 
 Each builder returns a native Spark expression, so features run inside
-whole-stage code generation and never leave the JVM. Apart from
+whole-stage code generation and never leave the JVM. Builders taking
+``value`` give the same answer for the raw and the trimmed name; those
+taking ``trimmed_name`` need the trimmed one. Apart from
 :func:`trimmed` and :func:`name_length`, every feature is false or 0 for a
 NULL name rather than NULL, so counting and filtering on them needs no NULL
 handling.
@@ -35,38 +37,38 @@ def name_length(trimmed_name: Column) -> Column:
     return F.length(trimmed_name)
 
 
-def _matches(trimmed_name: Column, pattern: str) -> Column:
-    return F.coalesce(trimmed_name.rlike(pattern), F.lit(False))
+def _matches(value: Column, pattern: str) -> Column:
+    return F.coalesce(value.rlike(pattern), F.lit(False))
 
 
-def has_chinese(trimmed_name: Column) -> Column:
+def has_chinese(value: Column) -> Column:
     """Some code point lies in the CJK Unified Ideographs block."""
-    return _matches(trimmed_name, C.CJK_PATTERN)
+    return _matches(value, C.CJK_PATTERN)
 
 
-def has_arabic(trimmed_name: Column) -> Column:
+def has_arabic(value: Column) -> Column:
     """Some code point lies in the Arabic block, digits and punctuation included."""
-    return _matches(trimmed_name, C.ARABIC_PATTERN)
+    return _matches(value, C.ARABIC_PATTERN)
 
 
-def has_cyrillic(trimmed_name: Column) -> Column:
+def has_cyrillic(value: Column) -> Column:
     """Some code point lies in the basic Cyrillic block."""
-    return _matches(trimmed_name, C.CYRILLIC_PATTERN)
+    return _matches(value, C.CYRILLIC_PATTERN)
 
 
-def has_digits(trimmed_name: Column) -> Column:
+def has_digits(value: Column) -> Column:
     """Some character is a Unicode decimal digit."""
-    return _matches(trimmed_name, C.DIGIT_PATTERN)
+    return _matches(value, C.DIGIT_PATTERN)
 
 
-def has_special_chars(trimmed_name: Column) -> Column:
+def has_special_chars(value: Column) -> Column:
     """Some character is one of the listed ASCII symbols."""
-    return _matches(trimmed_name, C.SPECIAL_PATTERN)
+    return _matches(value, C.SPECIAL_PATTERN)
 
 
-def has_accents(trimmed_name: Column) -> Column:
+def has_accents(value: Column) -> Column:
     """Some character is one of the listed precomposed accented letters."""
-    return _matches(trimmed_name, C.ACCENT_PATTERN)
+    return _matches(value, C.ACCENT_PATTERN)
 
 
 def is_purely_alphabetic(trimmed_name: Column) -> Column:
@@ -74,28 +76,24 @@ def is_purely_alphabetic(trimmed_name: Column) -> Column:
     return _matches(trimmed_name, C.PURELY_ALPHABETIC_PATTERN)
 
 
-def occurrences(trimmed_name: Column, character: str) -> Column:
+def occurrences(value: Column, character: str) -> Column:
     """How often ``character`` occurs; 0 for a NULL name."""
-    removed = F.replace(trimmed_name, F.lit(character), F.lit(""))
-    return F.coalesce(F.length(trimmed_name) - F.length(removed), F.lit(0))
+    removed = F.replace(value, F.lit(character), F.lit(""))
+    return F.coalesce(F.length(value) - F.length(removed), F.lit(0))
 
 
-def period_count(trimmed_name: Column) -> Column:
-    return occurrences(trimmed_name, ".")
+def period_count(value: Column) -> Column:
+    return occurrences(value, ".")
 
 
-def hyphen_count(trimmed_name: Column) -> Column:
+def hyphen_count(value: Column) -> Column:
     """Count of U+002D only; other dashes do not count."""
-    return occurrences(trimmed_name, "-")
+    return occurrences(value, "-")
 
 
-def apostrophe_count(trimmed_name: Column) -> Column:
+def apostrophe_count(value: Column) -> Column:
     """Count of U+0027 only; the typographic apostrophe does not count."""
-    return occurrences(trimmed_name, "'")
-
-
-def starts_with_title(trimmed_name: Column, title: str) -> Column:
-    return F.coalesce(F.startswith(F.lower(trimmed_name), F.lit(title)), F.lit(False))
+    return occurrences(value, "'")
 
 
 def has_title(trimmed_name: Column, titles: tuple[str, ...] = C.TITLES) -> Column:
@@ -129,21 +127,30 @@ FEATURE_COLUMNS = (
 
 
 def features_of_trimmed(name: Column, trimmed_name: Column) -> dict[str, Column]:
-    """All features but ``name_trimmed``, given the raw and the trimmed name."""
+    """All features but ``name_trimmed``, given the raw and the trimmed name.
+
+    The features are defined on the trimmed name. The character-class flags
+    and the three counts are computed from the raw value instead, which
+    gives the same answer: the trimmed characters are ASCII white space,
+    which belongs to none of those classes and is none of the counted
+    characters. Only emptiness, length, the title prefix and the alphabetic
+    test depend on trimming. This keeps the trim out of most expressions
+    when Spark moves a filter on the score below this projection.
+    """
     t = trimmed_name
     return {
         "is_null": is_null(name),
         "is_empty": is_empty(t),
         "name_length": name_length(t),
-        "has_chinese": has_chinese(t),
-        "has_arabic": has_arabic(t),
-        "has_cyrillic": has_cyrillic(t),
-        "has_digits": has_digits(t),
-        "has_special_chars": has_special_chars(t),
-        "period_count": period_count(t),
-        "hyphen_count": hyphen_count(t),
-        "apostrophe_count": apostrophe_count(t),
+        "has_chinese": has_chinese(name),
+        "has_arabic": has_arabic(name),
+        "has_cyrillic": has_cyrillic(name),
+        "has_digits": has_digits(name),
+        "has_special_chars": has_special_chars(name),
+        "period_count": period_count(name),
+        "hyphen_count": hyphen_count(name),
+        "apostrophe_count": apostrophe_count(name),
         "has_title": has_title(t),
-        "has_accents": has_accents(t),
+        "has_accents": has_accents(name),
         "is_purely_alphabetic": is_purely_alphabetic(t),
     }
