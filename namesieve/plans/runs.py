@@ -76,7 +76,7 @@ def anomaly_scores(spark, tables_dir):
     return scoring.anomaly_scores(_entries(spark, tables_dir))
 
 
-# Weights, limits and bounds of the alternative scoring profile checked below.
+# An alternative scoring profile: weights, length and period limits, band bounds.
 ALTERNATIVE_RULES = ScoreRules(
     missing=5, script=1, digits=3, special=6, periods=1, short=2, long=4,
     short_limit=3, long_limit=40, period_limit=0,

@@ -1,6 +1,6 @@
-"""Each report compared with its DuckDB reference SQL over the sf0.01 tables.
+"""Each report compared with DuckDB SQL stating its result, over the sf0.01 tables.
 
-The reference SQL is written independently of the Spark plans (its own
+The SQL is written independently of the Spark plans (its own
 regular-expression spellings, joins instead of scalar subqueries, window
 functions instead of partial limits), so agreement checks both.
 """
@@ -101,7 +101,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, sf001, con, name):
+def test_report_matches_sql(spark, sf001, con, name):
     run, sql = CASES[name]
     got = run(spark, sf001).toPandas()
     want = con.execute(sql).df()
@@ -110,7 +110,7 @@ def test_report_matches_reference_sql(spark, sf001, con, name):
 
 @pytest.mark.parametrize("name", ["anomaly_scores", "prevalence_report", "flag_examples", "person_corrections_merge",
                                   "validated_entry_load", "entry_quarantine", "length_outliers", "top_anomalies"])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_report_matches_sql_on_odd_rows(spark, odd, name):
     run, sql = CASES[name]
     got = run(spark, odd).toPandas()
     want = duck(odd).execute(sql).df()
