@@ -57,6 +57,7 @@ def _fit_weighted(
 
 
 def _patterns(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """One weighted row per distinct (inputs, label); at most 2^len(inputs) * 2 rows."""
     return rows.groupBy(*inputs, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 

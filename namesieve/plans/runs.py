@@ -443,4 +443,7 @@ def streaming_category_counts(spark, tables_dir):
     sink, checkpoint = _stream_folders(spark, "streaming_category_counts")
     stream = streams.entries_stream(spark, table_path(tables_dir, "name_entries"))
     streams.run_until_done(streams.category_counts(stream, sink, checkpoint))
-    return spark.read.parquet(sink)
+    schema = T.StructType(
+        [T.StructField("anomaly_category", T.StringType()), T.StructField("entries", T.LongType())]
+    )
+    return sinks.read_back(spark, sink, schema)

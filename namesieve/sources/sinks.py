@@ -41,9 +41,13 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """Read a written data set with the columns and types it was written with.
 
     Partition columns come back with their declared type and NULL partitions
-    as NULL, instead of types inferred from folder names.
+    as NULL, instead of types inferred from folder names. A stream sink that
+    has not committed a batch yet reads as an empty table.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def export_name_features(entries: DataFrame, path: str, name: str = "name") -> DataFrame:
