@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions import parts as P
@@ -225,6 +225,38 @@ def parts_profile_by_group(df: DataFrame, group: str = "source_id", columns: Map
     )
 
 
+def surname_concentration(
+    df: DataFrame, group: str = "source_id", columns: Mapping[str, str] = PART_COLUMNS
+) -> DataFrame:
+    """Per group: how much of it the single most common last name takes.
+
+    Over records whose last name is not NULL: records, distinct last names
+    (exact values), the most common last name (ties go to the smallest value
+    in code point order), its record count and its share. A defaulted or
+    copied surname shows as a high share. Counting is a partial aggregate
+    on (group, last name), so a surname on a large share of the rows is
+    summed inside each task; the top name per group is a partial limit.
+    """
+    last = columns["last"]
+    counts = (
+        df.where(F.col(last).isNotNull())
+        .groupBy(group, last)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_group = counts.groupBy(group).agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_last_names")
+    )
+    window = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col(last).asc())
+    top = counts.withColumn("r", F.row_number().over(window)).where(F.col("r") == 1).select(
+        group, F.col(last).alias("top_last_name"), F.col("n").alias("top_records")
+    )
+    joined = per_group.join(top, group, "inner")
+    return joined.select(
+        group, "records", "distinct_last_names", "top_last_name", "top_records",
+        (F.col("top_records") / F.col("records")).alias("top_share"),
+    )
+
+
 def unpivot_parts(df: DataFrame, key: str = "record_id", columns: Mapping[str, str] = PART_COLUMNS) -> DataFrame:
     """One row per record and part: (key, part, value). A narrow expand, no shuffle."""
     entries = ", ".join(f"'{p}', `{c}`" for p, c in columns.items())
@@ -387,6 +419,19 @@ SELECT metric, CAST(value AS DOUBLE) AS value FROM (
 
 NAME_PARTS_PROFILE_JOB_SQL = parts_profile_metrics_sql()
 
+SURNAME_CONCENTRATION_SQL = """
+WITH c AS (
+  SELECT source_id, last_name, count(*) AS n FROM person_names WHERE last_name IS NOT NULL
+  GROUP BY source_id, last_name
+), t AS (
+  SELECT source_id, last_name, n,
+    row_number() OVER (PARTITION BY source_id ORDER BY n DESC, last_name) AS r FROM c
+)
+SELECT g.source_id, g.records, g.distinct_last_names, t.last_name AS top_last_name, t.n AS top_records,
+  t.n / g.records AS top_share
+FROM (SELECT source_id, sum(n) AS records, count(*) AS distinct_last_names FROM c GROUP BY source_id) AS g
+JOIN t ON t.source_id = g.source_id AND t.r = 1"""
+
 
 def _unpivoted_parts_sql() -> str:
     return """(

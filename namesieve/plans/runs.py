@@ -301,6 +301,10 @@ def parts_profile_by_source(spark, tables_dir):
     return parts.parts_profile_by_group(_persons(spark, tables_dir), "source_id")
 
 
+def surname_concentration(spark, tables_dir):
+    return parts.surname_concentration(_persons(spark, tables_dir), "source_id")
+
+
 def person_part_scores(spark, tables_dir):
     return parts.person_part_scores(_persons(spark, tables_dir))
 

@@ -77,6 +77,7 @@ CASES = {
     "first_length_density": (runs.first_length_density, parts.FIRST_LENGTH_DENSITY_SQL),
     "configurable_length_outliers": (runs.configurable_length_outliers, parts.CONFIGURABLE_LENGTH_OUTLIERS_SQL),
     "parts_profile_by_source": (runs.parts_profile_by_source, parts.PARTS_PROFILE_BY_SOURCE_SQL),
+    "surname_concentration": (runs.surname_concentration, parts.SURNAME_CONCENTRATION_SQL),
     "person_part_scores": (runs.person_part_scores, parts.PERSON_PART_SCORES_SQL),
     "person_part_prevalence": (runs.person_part_prevalence, parts.PERSON_PART_PREVALENCE_SQL),
     "export_name_features": (runs.export_name_features, features.NAME_FEATURES_SQL),
