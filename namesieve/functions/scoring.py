@@ -43,9 +43,6 @@ class ScoreRules:
 
 DEFAULT_RULES = ScoreRules()
 
-# Severity bands from most to least severe.
-CATEGORIES = ("HIGH", "MEDIUM", "LOW", "NORMAL")
-
 # Names of the seven rules, in the order they are listed in ScoreRules.
 RULE_NAMES = ("missing", "script", "digits", "special", "periods", "short", "long")
 

@@ -1,0 +1 @@
+"""Reports over name tables, each a plain DataFrame -> DataFrame function."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PERSON_COLUMNS = ("record_id", "source_id", "first_name", "middle_name", "last_name", "age", "updated_at")
 PAYLOAD = ("first_name", "middle_name", "last_name", "age")
 KNOWN_OPS = ("U", "I", "D")
 

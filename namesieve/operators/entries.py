@@ -47,9 +47,6 @@ def scored_entries(
     return distinct_entries(scored)
 
 
-QUARANTINE_REASONS = ("missing_source", "unknown_source", "time_order")
-
-
 def validate_entries(entries: DataFrame, sources: DataFrame, max_sources: int = 100_000) -> DataFrame:
     """Distinct entries with a ``reason`` column: NULL for valid rows, else the first failure.
 

@@ -142,9 +142,6 @@ def configurable_length_outliers(
     return featured.where(test).select(key, *cols, "first_length", "middle_length", "last_length")
 
 
-MIDDLE_PATTERNS = ("Middle Initial", "Full Middle Name", "Missing Middle Name")
-
-
 def _middle_pattern_aggregates(columns: Mapping[str, str]):
     middle = F.col(columns["middle"])
     return [

@@ -1,0 +1 @@
+"""Structured Streaming jobs over name entries arriving as Parquet files."""

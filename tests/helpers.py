@@ -1,12 +1,24 @@
-"""Comparison helpers: order-free row comparison with a float tolerance."""
+"""Test helpers: DuckDB views of the tables and order-free row comparison."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 
+import duckdb
 import pandas as pd
 
+TABLES = ("name_entries", "person_names", "name_corrections", "name_reviews", "name_sources")
+
+
+def duck(tables_dir: str):
+    """A DuckDB connection with each table of ``tables_dir`` as a view under its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con
+
 
 def cell(v):
     if v is None or v is pd.NA or v is pd.NaT:

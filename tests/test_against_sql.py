@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_same_rows
-from conftest import duck
+from helpers import assert_same_rows, duck
 from namesieve.operators import (
     corrections,
     entries,

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import duck
+from helpers import duck
 from namesieve.functions.scoring import RULE_NAMES
 from namesieve.operators import lengths
 from namesieve.operators.entries import DISTINCT_SCORED_ENTRIES_SQL

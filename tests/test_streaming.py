@@ -16,8 +16,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import duck
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck
 from namesieve.sources.sinks import SCORED_ENTRY_SCHEMA, read_back
 from namesieve.sources.tables import NAME_ENTRIES_SCHEMA, read_table, rows
 from namesieve.streaming import jobs as streams
