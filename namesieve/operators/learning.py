@@ -4,14 +4,15 @@ Training rows are reviews joined to their entry (one row per distinct entry).
 Every model input here is a 0/1 indicator, so the training set collapses to
 one weighted row per distinct (inputs, label) pattern before fitting; the fit
 then runs on a table whose size is bounded by the number of patterns, not by
-the number of reviews. Spark ML's logistic regression accepts the pattern
-counts as instance weights, which leaves the objective unchanged.
+the number of reviews. Pattern counts become instance weights, which leaves
+the objective unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,6 +62,30 @@ def _patterns(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.groupBy(*inputs, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
+def weighted_newton_logistic(
+    x: np.ndarray, y: np.ndarray, w: np.ndarray, reg: float, max_iter: int = 100
+) -> np.ndarray:
+    """Minimise weighted mean log loss + reg/2 * |coefficients|^2 by Newton's method.
+
+    The intercept is the last entry and is not penalised. The objective is
+    strictly convex, so the iteration converges to its unique minimiser.
+    """
+    a = np.hstack([x, np.ones((x.shape[0], 1))])
+    beta = np.zeros(a.shape[1])
+    penalty = np.full(a.shape[1], reg)
+    penalty[-1] = 0.0
+    total = w.sum()
+    for _ in range(max_iter):
+        p = 1.0 / (1.0 + np.exp(-(a @ beta)))
+        grad = a.T @ (w * (p - y)) / total + penalty * beta
+        hess = (a.T * (w * p * (1 - p))) @ a / total + np.diag(penalty)
+        step = np.linalg.solve(hess, grad)
+        beta -= step
+        if np.max(np.abs(step)) < 1e-13:
+            break
+    return beta
+
+
 def learned_rule_weights(
     entries: DataFrame, reviews: DataFrame, reg: float = 0.001, rules: ScoreRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -68,16 +93,29 @@ def learned_rule_weights(
 
     Minimises mean log loss + reg * (sum of squared rule weights) / 2, the
     intercept not penalised; the objective is strictly convex, so the
-    minimiser is unique.
+    minimiser is unique. Spark reduces all reviews to their (rules, label)
+    patterns, of which there are at most 2^7 * 2 = 256 whatever the data
+    size; Newton's method on that table then finds the minimiser exactly.
     """
     featured = name_features(reviewed_entries(entries, reviews))
     rows = featured.select(
         *rule_indicators(featured, rules), F.col("is_invalid").cast("double").alias("label")
     )
-    model = _fit_weighted(_patterns(rows, RULE_NAMES), RULE_NAMES, reg)
-    weights = [float(w) for w in model.coefficients.toArray()]
-    data = list(zip(RULE_NAMES, weights)) + [("intercept", float(model.intercept))]
-    return entries.sparkSession.createDataFrame(data, "rule string, weight double")
+    limit = 2 ** len(RULE_NAMES) * 2
+    patterns = _patterns(rows, RULE_NAMES).limit(limit + 1).collect()
+    if len(patterns) > limit:
+        raise ValueError("rule indicators must be 0/1; found more patterns than possible")
+    spark = entries.sparkSession
+    if not patterns:
+        return spark.createDataFrame(
+            [(r, None) for r in (*RULE_NAMES, "intercept")], "rule string, weight double"
+        )
+    x = np.array([[p[r] for r in RULE_NAMES] for p in patterns], dtype=float)
+    y = np.array([p["label"] for p in patterns], dtype=float)
+    w = np.array([p["weight"] for p in patterns], dtype=float)
+    beta = weighted_newton_logistic(x, y, w, reg)
+    data = [(r, float(b)) for r, b in zip((*RULE_NAMES, "intercept"), beta)]
+    return spark.createDataFrame(data, "rule string, weight double")
 
 
 # Length bands used as indicators: (label, lowest length, highest length or None).
@@ -159,7 +197,7 @@ def learned_invalid_name_scores(
     rows = reviewed.select(
         *[c.alias(n) for n, c in indicators.items()], F.col("is_invalid").cast("double").alias("label")
     )
-    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, max_iter=200, tol=1e-9)
+    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, max_iter=100, tol=1e-6)
     unique = name_features(distinct_entries(entries.select("entry_id", "name")))
     scored_inputs = unique.select("entry_id", *[c.alias(n) for n, c in indicators.items()])
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(scored_inputs)

@@ -59,8 +59,8 @@ def test_rule_weights_equal_the_unique_minimiser(spark, sf001):
     want = newton_logistic(x, y, 0.001)
     assert set(got) == set(RULE_NAMES) | {"intercept"}
     for i, rule in enumerate(RULE_NAMES):
-        assert got[rule] == pytest.approx(want[i], abs=1e-4), rule
-    assert got["intercept"] == pytest.approx(want[-1], abs=1e-4)
+        assert got[rule] == pytest.approx(want[i], abs=1e-6), rule
+    assert got["intercept"] == pytest.approx(want[-1], abs=1e-6)
 
 
 def test_learned_probabilities_rank_at_least_as_well_as_the_score(spark, sf001):
