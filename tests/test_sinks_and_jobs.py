@@ -151,3 +151,46 @@ def test_corrections_precedence_and_rerun(spark):
     again = corrections.apply_corrections(merged, changes)
     assert sorted_rows(again) == sorted_rows(merged)
     assert [r.change_id for r in corrections.rejected_changes(changes).collect()] == [15]
+
+
+def test_anomaly_job_writes_every_listing(spark, folder):
+    from namesieve.operators import examples, lengths
+    from namesieve.plans.anomaly_job import AnomalyJobPaths, run_anomaly_job
+
+    names = ["Ann Lee", "", None, "王芳", "x", "@", "J..D", "O'Neil-Smith", "a" * 60, "Dr. Who", "Ann Lee"]
+    df = entry_rows(spark, [(i, 1, n, T0, T0) for i, n in enumerate(names)])
+    paths = AnomalyJobPaths.under(os.path.join(folder, "anomaly"))
+    report = {(r.section, r.metric): (r.value, r.pct) for r in run_anomaly_job(df, paths).collect()}
+    assert len(report) == 21
+    assert report[("totals", "total_records")] == (11.0, None)
+    assert report[("categories", "HIGH")][0] == 3.0
+    assert report[("quality", "null_count")] == (1.0, pytest.approx(100 / 11))
+    assert report[("lengths", "max_length")] == (60.0, None)
+
+    def back(path):
+        return sorted_rows(spark.read.parquet(path))
+
+    assert back(paths.features) == sorted_rows(features.name_features(df))
+    assert back(paths.high_priority) == sorted_rows(scoring.high_priority_names(df))
+    assert back(paths.examples) == sorted_rows(examples.flag_examples(df))
+    assert back(paths.top_anomalies) == sorted_rows(scoring.top_anomalies(df, 10))
+    assert back(paths.short_names) == sorted_rows(lengths.short_names(df).orderBy("name", "entry_id").limit(5))
+    assert back(paths.long_names) == sorted_rows(lengths.long_names(df))
+
+
+def test_parts_job_writes_every_output(spark, folder):
+    from namesieve.operators import parts
+    from namesieve.plans.parts_job import PartsJobPaths, run_parts_job
+
+    people = rows(spark, [(i, 1, f, m, l, 30, T0) for i, (f, m, l) in enumerate([
+        ("Ann", "K.", "Lee"), ("Bo", None, "Kim"), ("Cy Ro", "Jo", "Ng"), ("Dee", "", "Ho"),
+        ("Annabellamaria", None, "Vanderbergenstein"), ("Ed", "R", None)])], PERSON_SCHEMA)
+    paths = PartsJobPaths.under(os.path.join(folder, "parts"))
+    metrics = {r.metric: r.value for r in run_parts_job(people, paths).collect()}
+    assert metrics["records"] == 6 and metrics["space_records"] == 1
+    assert (metrics["middle_initial"], metrics["full_middle_name"], metrics["missing_middle_name"]) == (1, 3, 2)
+    assert metrics["outlier_pairs"] == spark.read.parquet(paths.length_outliers).count()
+    assert sorted_rows(spark.read.parquet(paths.first_length_histogram)) == sorted_rows(
+        parts.first_length_histogram(people))
+    assert spark.read.parquet(paths.first_length_density).count() == 200
+    assert sorted_rows(spark.read.parquet(paths.names_with_spaces)) == sorted_rows(parts.names_with_spaces(people))
