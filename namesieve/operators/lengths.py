@@ -1,8 +1,8 @@
 """Name lengths: statistics, histograms, outliers, padding and frequent values.
 
-Statistics that feed a filter (an outlier bound, a histogram range) are scalar
-subqueries: Spark runs the small aggregate once and passes the value into the
-main plan, with no join and nothing collected by the caller.
+Statistics that feed a filter (an outlier bound) are scalar subqueries: Spark
+runs the small aggregate once and passes the value into the main plan, with
+no join and nothing collected by the caller. Histograms need one scan only.
 """
 
 from __future__ import annotations
@@ -45,26 +45,34 @@ def long_names(
     return rows.select(*keep, name, "name_length")
 
 
+def value_counts(values: DataFrame, column: str, label: str) -> DataFrame:
+    """Rows per non-NULL value of ``column``, as (label, count); a partial aggregate."""
+    return (
+        values.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias(label))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
 def integer_histogram(values: DataFrame, column: str, label: str) -> DataFrame:
     """Rows per integer value of ``column`` from its minimum to its maximum.
 
     NULLs are skipped and values in the range that no row has get 0. The
-    counts are a partial aggregate, so only one row per distinct value and
-    task is shuffled; the range and the join work on those counts alone.
+    table is scanned once: the counts are a partial aggregate (one row per
+    distinct value and task is shuffled), and each count row then fills the
+    gap up to the next present value. That window runs over the counts
+    alone, whose size is the number of distinct values, not of rows.
     """
-    counts = (
-        values.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias(label))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    bins = counts.agg(F.min(label).alias("lo"), F.max(label).alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias(label)
-    )
-    return (
-        bins.join(counts, label, "left")
-        .select(F.col(label).cast("int").alias(label), F.coalesce("count", F.lit(0)).alias("count"))
-        .orderBy(label)
+    counts = value_counts(values, column, label)
+    upto = F.coalesce(F.lead(label).over(Window.orderBy(label)) - 1, F.col(label))
+    spans = counts.select(F.col(label).alias("present"), "count", upto.alias("upto"))
+    filled = spans.select(
+        "present", "count", F.explode(F.sequence(F.col("present"), F.col("upto"))).alias(label)
     )
+    return filled.select(
+        F.col(label).cast("int").alias(label),
+        F.when(F.col(label) == F.col("present"), F.col("count")).otherwise(F.lit(0)).alias("count"),
+    ).orderBy(label)
 
 
 def name_length_histogram(df: DataFrame, name: str = "name") -> DataFrame:

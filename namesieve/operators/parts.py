@@ -19,7 +19,7 @@ from namesieve.functions import parts as P
 from namesieve.functions import single
 from namesieve.functions.scoring import DEFAULT_RULES, ScoreRules
 from namesieve.operators.features import name_features_sql
-from namesieve.operators.lengths import integer_histogram
+from namesieve.operators.lengths import integer_histogram, value_counts
 from namesieve.operators.prevalence import (
     PREVALENCE_METRICS,
     flag_predicate,
@@ -171,37 +171,41 @@ def length_density(values: DataFrame, column: str, points: int = 200) -> DataFra
     Bandwidth h = s * n^(-1/5) (Scott's rule) with s the sample deviation and
     n the number of non-NULL values; the grid has ``points`` evenly spaced x
     from the minimum to the maximum. expected_count(x) = sum over lengths l of
-    count_l * phi((x - l) / h) / h. Only the per-length counts are expanded
-    over the grid, so the work is points x distinct lengths, whatever the
-    row count. No rows when s is NULL or 0.
+    count_l * phi((x - l) / h) / h. No rows when s is NULL or 0.
+
+    The table is scanned once, into per-length counts. n, s and the range
+    come from window aggregates over those counts, whose size is the number
+    of distinct lengths, and only the counts are expanded over the grid, so
+    the work after the scan is points x distinct lengths.
     """
-    present = values.where(F.col(column).isNotNull())
-    counts = present.groupBy(F.col(column).alias("l")).agg(F.count(F.lit(1)).alias("c"))
-    stats = present.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.stddev_samp(column).alias("s"),
-            F.min(column).alias("lo"),
-            F.max(column).alias("hi"),
-        )
-    ).scalar()
-    n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    step = F.lit(points - 1).cast("double")
-    grid = counts.where((s.isNotNull()) & (s > 0)).select(
-        "l", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
+    counts = value_counts(values, column, "l").withColumnRenamed("count", "c")
+    whole = Window.partitionBy()
+    c, l = F.col("c").cast("double"), F.col("l").cast("double")
+    stats = counts.select(
+        "l",
+        "c",
+        F.sum(c).over(whole).alias("n"),
+        F.sum(c * l).over(whole).alias("s1"),
+        F.sum(c * l * l).over(whole).alias("s2"),
+        F.min("l").over(whole).alias("lo"),
+        F.max("l").over(whole).alias("hi"),
+    )
+    n = F.col("n")
+    variance = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - F.lit(1.0))
+    s = F.sqrt(F.greatest(variance, F.lit(0.0)))
+    spread = stats.withColumn("s", F.when(n > 1, s)).withColumn("h", F.col("s") * F.pow(n, F.lit(-0.2)))
+    grid = spread.where(F.col("s") > 0).select(
+        "l", "c", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
     )
-    x = lo.cast("double") + F.col("grid_index").cast("double") * (hi - lo).cast("double") / step
-    z = (x - F.col("l").cast("double")) / h
-    term = F.col("c").cast("double") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi)) / h
+    step = F.lit(float(points - 1))
+    x = F.col("lo").cast("double") + F.col("grid_index").cast("double") * (F.col("hi") - F.col("lo")).cast("double") / step
+    z = (F.col("x") - F.col("l").cast("double")) / F.col("h")
+    term = F.col("c").cast("double") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi)) / F.col("h")
     return (
-        grid.groupBy("grid_index")
+        grid.withColumn("x", x)
+        .groupBy("grid_index", "x")
         .agg(F.sum(term).alias("expected_count"))
-        .select(
-            F.col("grid_index").cast("int").alias("grid_index"),
-            x.alias("x"),
-            "expected_count",
-        )
+        .select(F.col("grid_index").cast("int").alias("grid_index"), "x", "expected_count")
         .orderBy("grid_index")
     )
 

@@ -83,3 +83,9 @@ def test_scans_prune_columns(spark, sf0001):
     plan = plan_of(runs.middle_name_patterns(spark, sf0001))
     schema = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schema and "record_id" not in schema[0] and "middle_name" in schema[0]
+
+
+def test_histograms_and_density_scan_once(spark, sf0001):
+    for run in (runs.name_length_histogram, runs.first_length_histogram, runs.first_length_density):
+        plan = plan_of(run(spark, sf0001))
+        assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1, run.__name__
