@@ -394,12 +394,14 @@ def daily_partition_scoring(spark, tables_dir):
     return sinks.read_back(spark, path, sinks.SCORED_DAY_SCHEMA)
 
 
-def scored_entries_upsert(spark, tables_dir, rows_per_bucket: int = 1_000_000):
-    """Merge each load day in date order into an initially empty scored table.
+def scored_entries_upsert(spark, tables_dir, rows_per_bucket: int = 1_000_000, days_per_merge: int = 8):
+    """Merge the load days in date order into an initially empty scored table.
 
     The entries are first laid out by load date, so each day's batch is read
-    from its own partition. The scored table gets about ``rows_per_bucket``
-    rows per bucket, which keeps every merge to one task per bucket.
+    from its own partitions. Days are merged in date order, ``days_per_merge``
+    consecutive days per merge ordered by day (later days win, exactly as
+    merging them one by one), and the last day is merged once more, which
+    changes nothing. The table gets about ``rows_per_bucket`` rows per bucket.
     """
     entries = _entries(spark, tables_dir)
     folder = new_run_dir(spark, "scored_entries_upsert")
@@ -409,13 +411,16 @@ def scored_entries_upsert(spark, tables_dir, rows_per_bucket: int = 1_000_000):
     )
     staged = spark.read.parquet(by_day)
     days = [r["load_date"] for r in staged.select("load_date").distinct().orderBy("load_date").collect()]
-    buckets = max(1, min(1024, -(-staged.count() // rows_per_bucket)))
-    target = os.path.join(folder, "scored")
-    for day in days:
-        batch = staged.where(F.col("load_date") == F.lit(day)).drop("load_date")
-        sinks.upsert_scored_entries(spark, batch, target, buckets)
     if not days:
         return spark.createDataFrame([], sinks.SCORED_ENTRY_SCHEMA)
+    buckets = max(1, min(1024, -(-staged.count() // rows_per_bucket)))
+    target = os.path.join(folder, "scored")
+
+    day_number = F.unix_date(F.col("load_date")).alias("day_number")
+    for start in range(0, len(days), days_per_merge):
+        chunk = days[start:start + days_per_merge]
+        batch = staged.where(F.col("load_date").isin(chunk)).select("*", day_number).drop("load_date")
+        sinks.upsert_scored_entries(spark, batch, target, buckets, order="day_number")
     last = staged.where(F.col("load_date") == F.lit(days[-1])).drop("load_date")
     sinks.upsert_scored_entries(spark, last, target, buckets)
     return sinks.read_scored_entries(spark, target)

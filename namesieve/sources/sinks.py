@@ -156,23 +156,28 @@ def upsert_scored_entries(
     batch: DataFrame,
     target: str,
     buckets: int = 8,
+    order: str | None = None,
     rules: ScoreRules = DEFAULT_RULES,
 ) -> None:
     """Merge a batch of entries into the scored table at ``target``, keyed by entry id.
 
-    The table is partitioned by a hash bucket of the id. The batch is scored,
-    and the rows of the buckets it touches are read back. Both are shuffled
-    once, on the bucket, and within each bucket every id keeps its batch row
-    if it has one and its stored row otherwise. Only the touched buckets are
-    rewritten (dynamic partition overwrite), one task and one file per
-    bucket. Merging the same batch again changes nothing. Choose ``buckets``
-    so that one bucket fits one task, and always merge a table with the same
-    bucket count.
+    The table is partitioned by a hash bucket of the entry id. The batch is
+    scored, and the rows of the buckets it touches are read back. Both are
+    shuffled once, on the bucket, and within each bucket every id keeps its
+    batch row if it has one, else its stored row. With ``order``, a column of
+    the batch, an id repeated in the batch keeps the row with the largest
+    value: a batch holding several days, ordered by day, leaves the same table
+    as merging the days one after another, as a catch-up run would. Only
+    touched buckets are rewritten (dynamic partition overwrite), one task
+    and one file per bucket. Merging the same batch again changes nothing.
+    Choose ``buckets`` so that one bucket fits one task, and always merge a
+    table with the same bucket count.
     """
     columns = list(SCORED_ENTRY_COLUMNS)
+    rank = F.col(order).cast("long") if order else F.lit(0).cast("long")
     scored = (
         scored_features(batch, "name", rules)
-        .select(*columns)
+        .select(*columns, rank.alias("batch_order"))
         .withColumn("bucket", bucket_of("entry_id", buckets))
         .withColumn("from_batch", F.lit(1))
     )
@@ -186,14 +191,15 @@ def upsert_scored_entries(
         if buckets > 1:
             touched = scored.select("bucket").distinct()
             stored = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        rows = stored.withColumn("from_batch", F.lit(0)).unionByName(scored)
-    payload = F.struct("from_batch", *[c for c in columns if c != "entry_id"])
+        rows = stored.select(
+            *columns, F.lit(0).cast("long").alias("batch_order"), "bucket", F.lit(0).alias("from_batch")
+        ).unionByName(scored)
+    payload = F.struct("from_batch", "batch_order", *[c for c in columns if c != "entry_id"])
     merged = (
         rows.repartition(buckets, "bucket")
         .groupBy("bucket", "entry_id")
         .agg(F.max(payload).alias("row"))
-        .select("entry_id", *[F.col(f"row.{c}").alias(c) for c in columns if c != "entry_id"], "bucket")
-        .select(*columns, "bucket")
+        .select(*[F.col(f"row.{c}").alias(c) if c != "entry_id" else F.col(c) for c in columns], "bucket")
     )
     write_parquet(merged, target, partition_by=("bucket",), dynamic=True)
 

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from namesieve.operators import corrections, features, scoring
 from namesieve.plans.load_job import LoadPaths, run_validated_load
@@ -194,3 +195,21 @@ def test_parts_job_writes_every_output(spark, folder):
         parts.first_length_histogram(people))
     assert spark.read.parquet(paths.first_length_density).count() == 200
     assert sorted_rows(spark.read.parquet(paths.names_with_spaces)) == sorted_rows(parts.names_with_spaces(people))
+
+
+def test_merging_batches_together_equals_merging_them_in_turn(spark, folder):
+    day = [entry_rows(spark, rows_) for rows_ in (
+        [(1, 1, "a", T0, T0), (2, 1, "b", T0, T0)],
+        [(2, 1, "b2@", T0, T0), (3, 1, "", T0, T0), (3, 1, "", T0, T0)],
+        [(1, 2, "a3", T0, T0), (4, None, None, T0, T0)],
+    )]
+    one_by_one, together = os.path.join(folder, "turn"), os.path.join(folder, "together")
+    for batch in day:
+        sinks.upsert_scored_entries(spark, batch, one_by_one, 2)
+    sinks.upsert_scored_entries(spark, day[0], together, 2)
+    later = day[1].withColumn("day", F.lit(2)).unionByName(day[2].withColumn("day", F.lit(3)))
+    sinks.upsert_scored_entries(spark, later, together, 2, order="day")
+    a = sorted_rows(sinks.read_scored_entries(spark, one_by_one))
+    b = sorted_rows(sinks.read_scored_entries(spark, together))
+    assert a == b
+    assert {r[0]: r[2] for r in a} == {1: "a3", 2: "b2@", 3: "", 4: None}
