@@ -69,20 +69,21 @@ def export_high_priority(
     return read_back(entries.sparkSession, path, high.schema)
 
 
-def clustered_for_partitions(df: DataFrame, partition: str, key: str) -> DataFrame:
-    """Range-partition on (partition, key) before a partitioned write.
-
-    Each task then holds a contiguous run of partition values, so a write
-    makes about one file per partition value and task instead of one per
-    value for every task. A value with a large share of the rows is split
-    over several tasks by the key, so no task receives a whole hot value.
+def clustered_for_partitions(df: DataFrame, partition: str) -> DataFrame:
+    """Rebalance on ``partition`` before a partitioned write.
+
+    Rows of one partition value go to one task, so a write makes about one
+    file per value instead of one per value for every task. Adaptive
+    execution splits a value with a large share of the rows over several
+    tasks and merges small ones, so no task receives a whole hot value, and
+    unlike range partitioning no sampling pass recomputes the input.
     """
-    return df.repartitionByRange(F.col(partition), F.col(key))
+    return df.hint("rebalance", partition)
 
 
-def export_partitioned(df: DataFrame, path: str, partition: str, key: str = "entry_id") -> DataFrame:
+def export_partitioned(df: DataFrame, path: str, partition: str) -> DataFrame:
     """Write ``df`` partitioned by ``partition`` (NULL its own folder), replacing ``path``."""
-    write_parquet(clustered_for_partitions(df, partition, key), path, partition_by=(partition,))
+    write_parquet(clustered_for_partitions(df, partition), path, partition_by=(partition,))
     return read_back(df.sparkSession, path, df.schema)
 
 
@@ -99,17 +100,15 @@ def score_load_days(
 
     The table is partitioned by ``load_date`` and only the partitions of the
     days written are replaced, so rerunning a day gives the same table and
-    leaves other days alone. Copies are removed within each day: copies of
-    an entry share their load date, so after the range partitioning on
-    (load_date, entry_id) they sit in one task and need no further shuffle.
+    leaves other days alone. Copies are removed within each day (copies of
+    an entry share their load date) before the rows are rebalanced by day.
     """
     scored = scored_features(entries, "name", rules).withColumn(
         "load_date", utc_date(F.col("loaded_at"))
     )
     if days is not None:
         scored = scored.where(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
-    clustered = clustered_for_partitions(scored.select(*SCORED_DAY_COLUMNS), "load_date", "entry_id")
-    rows = distinct_entries(clustered)
+    rows = clustered_for_partitions(distinct_entries(scored.select(*SCORED_DAY_COLUMNS)), "load_date")
     write_parquet(rows, path, partition_by=("load_date",), dynamic=True)
 
 
