@@ -197,7 +197,7 @@ def learned_invalid_name_scores(
     rows = reviewed.select(
         *[c.alias(n) for n, c in indicators.items()], F.col("is_invalid").cast("double").alias("label")
     )
-    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, max_iter=100, tol=1e-6)
+    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, max_iter=50, tol=1e-6)
     unique = name_features(distinct_entries(entries.select("entry_id", "name")))
     scored_inputs = unique.select("entry_id", *[c.alias(n) for n, c in indicators.items()])
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(scored_inputs)
