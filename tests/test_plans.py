@@ -89,3 +89,12 @@ def test_histograms_and_density_scan_once(spark, sf0001):
     for run in (runs.name_length_histogram, runs.first_length_histogram, runs.first_length_density):
         plan = plan_of(run(spark, sf0001))
         assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1, run.__name__
+
+
+def test_partitioned_writes_rebalance_on_the_partition_column(spark, sf0001):
+    from namesieve.sources.sinks import clustered_for_partitions
+
+    high = runs.high_priority_names(spark, sf0001)
+    plan = plan_of(clustered_for_partitions(high, "source_id"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert "rangepartitioning" not in plan.lower()
