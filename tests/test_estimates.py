@@ -115,3 +115,14 @@ def test_sampled_estimate_within_allowed_error(spark, sf001):
         bound = 100 * 4 * math.sqrt(p * (1 - p) / (0.05 * n)) + 0.05
         assert abs(r["est_pct"] - r["pct"]) <= bound, r["metric"]
         assert abs(r["est_count"] - r["count"]) <= n * bound / 100, r["metric"]
+
+
+def test_sampling_everything_gives_the_exact_report(spark, sf001):
+    from namesieve.operators import prevalence
+    from namesieve.sources.tables import read_table
+
+    entries = read_table(spark, sf001, "name_entries")
+    exact = {(r.section, r.metric): (float(r["count"]), r.pct) for r in prevalence.prevalence_report(entries).collect()}
+    full = {(r.section, r.metric): (r.est_count, r.est_pct)
+            for r in prevalence.sampled_prevalence_estimate(entries, 1.0).collect()}
+    assert full == exact
