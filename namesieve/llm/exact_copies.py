@@ -151,10 +151,13 @@ def text_owners(
     )
 
 
-def with_owner(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def with_owner(
+    documents: DataFrame, id_column: str = "doc_id", text: str = "text", columns: tuple[str, ...] = ("*",)
+) -> DataFrame:
     """Every document with the copy that stays in its place.
 
-    Returns ``row`` (a struct of the document's own columns), text_sha256 (of the
+    Returns ``row`` (a struct of the document's own columns, or of ``columns``, which
+    must hold the id), text_sha256 (of the
     normalised text), keep_id (the smallest id among equal texts) and group_size.
     NULL and empty texts are equal to each other. Rows that repeat both id and
     text count as members and have the same keep_id. Only groups of two or more
@@ -163,9 +166,8 @@ def with_owner(documents: DataFrame, id_column: str = "doc_id", text: str = "tex
     digest = F.sha2(F.col("text"), 256)
     groups = text_owners(documents, id_column, text).where("members > 1")
     groups = groups.select(digest.alias("text_sha256"), F.col("owner"), F.col("members"))
-    rows = documents.select(F.struct("*").alias("row")).withColumn(
-        "text_sha256", F.sha2(normalised(F.col("row")[text]).cast("binary"), 256)
-    )
+    own_digest = F.sha2(normalised(F.col(text)).cast("binary"), 256)
+    rows = documents.select(F.struct(*columns).alias("row"), own_digest.alias("text_sha256"))
     return rows.join(groups, "text_sha256", "left").select(
         "row",
         "text_sha256",

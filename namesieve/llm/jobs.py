@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.llm import exact_copies, mixing, near_copies, packing
+from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing
 from namesieve.llm.shared import stored
 
 
@@ -32,7 +32,7 @@ def packed_pieces(spark, tables_dir):
 
 def source_mix(spark, tables_dir):
     """How many words of each document the mix of all sources takes."""
-    mix = mixing.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    mix = mixing.mix_sources(_table(spark, tables_dir, "documents"), columns=("doc_id",))
     return mix.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
@@ -40,7 +40,7 @@ def source_mix(spark, tables_dir):
 
 def exact_copy_owners(spark, tables_dir):
     """Every document with the smallest id that has the same text, white space aside."""
-    owners = exact_copies.with_owner(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    owners = exact_copies.with_owner(_table(spark, tables_dir, "documents"), columns=("doc_id",))
     kept = F.col("keep_id") == F.col("row.doc_id")
     return owners.select("row.doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
@@ -48,3 +48,10 @@ def exact_copy_owners(spark, tables_dir):
 def near_copy_classes(spark, tables_dir):
     """Every document with the class of near duplicates it belongs to."""
     return near_copies.near_copy_classes(_table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark, tables_dir):
+    """Every document's perplexity under a model of the trusted ones, and whether it is kept."""
+    documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    found = language_model.scored(documents.select("doc_id", "text", "lang"), labels, columns=("doc_id", "lang"))
+    return found.select("row.*", "perplexity", "limit", "kept")

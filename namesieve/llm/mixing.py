@@ -55,11 +55,12 @@ def mix_sources(
     id_column: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    columns: tuple[str, ...] = ("*",),
 ) -> DataFrame:
     """How often each document is taken into a mix of the sources.
 
     Returns ``row`` (a struct of the document's own columns, so no name can
-    clash), size (its words), source_size, target (the words its source should
+    clash, or of ``columns``, which must hold the id), size (its words), source_size, target (the words its source should
     give, see ``source_targets``) and copies, from 0 to ``most`` rounded up.
     Documents are taken in order of size class, so the words taken come close
     to the target. The same seed gives the same copies in every run. A NULL text
@@ -70,18 +71,14 @@ def mix_sources(
     size class and by shard of the id.
     """
     spark = documents.sparkSession
-    key = F.coalesce(F.concat(F.lit("="), F.col("row")[source].cast("string")), F.lit(""))
-    rows = (
-        documents.select(F.struct("*").alias("row"))
-        .withColumn("size", word_count(F.col("row")[text]))
-        .select(
-            "row",
-            "size",
-            key.alias("key"),
-            F.floor(8 * F.log2(F.col("size") + 1)).cast("int").alias("size_class"),
-            shard_of(shard_count(spark), F.col("row")[id_column]).alias("shard"),
-        )
-    )
+    key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    rows = documents.select(
+        F.struct(*columns).alias("row"),
+        word_count(F.col(text)).alias("size"),
+        key.alias("key"),
+        F.xxhash64(text).alias("tie"),
+        shard_of(shard_count(spark), id_column).alias("shard"),
+    ).withColumn("size_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
     cells = stored(
         rows.groupBy("key", "size_class", "shard").agg(F.count("*").alias("rows"), F.sum("size").alias("words")),
         "source-sizes",
@@ -91,7 +88,7 @@ def mix_sources(
     targets = source_targets(sources, weights, most).drop("source")
     starts = preceding_rows(cells, ["key"], "size_class").drop("rows", "words").join(targets, "key")
     cell = ["key", "size_class", "shard"]
-    order = Window.partitionBy(*cell).orderBy("size", F.col("row")[id_column], F.xxhash64(F.col("row")[text]))
+    order = Window.partitionBy(*cell).orderBy("size", F.col("row")[id_column], "tie")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     crossed = F.floor(F.col("rank") * expected + offset) - F.floor((F.col("rank") - 1) * expected + offset)

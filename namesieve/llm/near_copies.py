@@ -19,49 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.shared import stored
-
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values over all bits (the finaliser of splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of the texts, and how many words each text has.
-
-    Words lie between ASCII white space. All bytes are handled at once: a word's
-    hash is the difference of two running sums of byte * base^position, divided
-    by the base's power at its start, so it doesn't depend on where the word is.
-    """
-    texts = texts.fill_null("").cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    inside = np.concatenate([[False], ~_SPACES[data], [False]])
-    cut = np.zeros(len(data) + 1, bool)  # a text's first word starts anew after the text before
-    cut[offsets] = True
-    first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
-    last = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
-    lengths = last - first
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[last] - sums[first]) * _powers(_INVERSE, len(data))[first]
-    counts = np.searchsorted(first, offsets[1:]) - np.searchsorted(first, offsets[:-1])
-    return mix(hashes + lengths.astype(np.uint64)), counts
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.full(n, base))
-
+from namesieve.llm.texts import BASE, mix, word_hashes
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: the text's position, the shingle's hash and its count.
@@ -78,7 +36,7 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     for k in range(words):
         ahead = np.zeros(len(hashes), np.uint64)
         ahead[: max(0, len(hashes) - k)] = hashes[k:]
-        rolled = np.where(k < length[document], mix(rolled * _BASE + ahead), rolled)
+        rolled = np.where(k < length[document], mix(rolled * BASE + ahead), rolled)
     document, rolled = document[keep], rolled[keep]
     order = np.lexsort((rolled, document))
     document, rolled = document[order], rolled[order]
@@ -101,7 +59,7 @@ def signatures(document: np.ndarray, shingle: np.ndarray, weight: np.ndarray, ro
     tag = mix(shingle + np.uint64(7)) & tag_bits
     state, time = shingle, np.zeros(len(shingle))
     while len(state):
-        state = mix(state + _BASE)
+        state = mix(state + BASE)
         time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) / (1 << 53)) / weight
         register = (mix(state ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(registers)).astype(np.int64)
         arrival = (time.view(np.uint64) & ~tag_bits) | tag
@@ -132,9 +90,9 @@ def sketches(
                 tags = signatures(document, shingle, 1 + np.log(count), len(texts), registers)
                 narrow = np.full((len(texts), bands), np.uint64(0))
                 for k in range(rows):
-                    narrow = mix(narrow * _BASE + tags[:, k::rows].astype(np.uint64) + np.uint64(1))
+                    narrow = mix(narrow * BASE + tags[:, k::rows].astype(np.uint64) + np.uint64(1))
                 narrow = mix(narrow + np.arange(bands, dtype=np.uint64))
-                wide = mix(narrow * _BASE + np.roll(narrow, 1, axis=1))
+                wide = mix(narrow * BASE + np.roll(narrow, 1, axis=1))
                 keys = [_copy_key(t) for t in texts.to_pylist()]
                 hashes = np.hstack([narrow, wide]).astype(np.int64)
                 found = [h if k else None for k, h in zip(keys, hashes)]
