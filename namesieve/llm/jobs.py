@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing
+from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing, page_text
 from namesieve.llm.shared import stored
 
 
@@ -55,3 +55,9 @@ def text_quality(spark, tables_dir):
     documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
     found = language_model.scored(documents.select("doc_id", "text", "lang"), labels, columns=("doc_id", "lang"))
     return found.select("row.*", "perplexity", "limit", "kept")
+
+
+def page_texts(spark, tables_dir):
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", page_text.page_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
