@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing, page_text
+from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing, page_text, personal_data
 from namesieve.llm.shared import stored
 
 
@@ -61,3 +61,14 @@ def page_texts(spark, tables_dir):
     """The main text of every page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", page_text.page_text("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def personal_data_spans(spark, tables_dir):
+    """Where every document holds personal data: counts, a digest of the pattern matches, and all spans."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
+    counts = [
+        F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+        for kind in personal_data.PATTERN_KINDS
+    ]
+    base = F.sha2(personal_data.listed("found", personal_data.PATTERN_KINDS).cast("binary"), 256)
+    return documents.select("doc_id", *counts, base.alias("base_sha256"), personal_data.listed("found").alias("spans"))
