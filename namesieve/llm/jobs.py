@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.llm import exact_copies, language_model, mixing, near_copies, packing, page_text, personal_data
+from namesieve.llm import exact_copies, language_model, mixing, near_copies, nearest, packing, page_text, personal_data, templates
 from namesieve.llm.shared import stored
 
 
@@ -72,3 +72,14 @@ def personal_data_spans(spark, tables_dir):
     ]
     base = F.sha2(personal_data.listed("found", personal_data.PATTERN_KINDS).cast("binary"), 256)
     return documents.select("doc_id", *counts, base.alias("base_sha256"), personal_data.listed("found").alias("spans"))
+
+
+def nearest_vectors(spark, tables_dir):
+    """The five best matches among all vectors for every fiftieth one."""
+    return nearest.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def unrepeated_lines(spark, tables_dir):
+    """Every document without the lines that many documents share."""
+    found = templates.without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "text", "n_lines", "n_dropped")
