@@ -4,6 +4,9 @@ from corpus import documents, prose
 from namesieve.llm.templates import without_repeated_lines
 
 
+LETTERS = str.maketrans("0123456789", "abcdefghij")
+
+
 def cleaned(docs, **options):
     rows = without_repeated_lines(docs, **options).selectExpr("row.doc_id", "text", "n_lines", "n_dropped").collect()
     assert len(rows) == docs.count()
@@ -11,7 +14,7 @@ def cleaned(docs, **options):
 
 
 def test_recurring_templates_go_with_their_fields(spark):
-    own = [prose(i, 12) for i in range(12)]
+    own = [prose(i, 12).translate(LETTERS) for i in range(12)]
     texts = [f"Posted on {i} May by user{i}\n{line}\n\nSee all the posts of our author {'abcdefghijkl'[i]}" for i, line in enumerate(own)]
     texts += [None, "", "\n \n", "again and again\n" * 30, "Posted on 3 May by user7"]
     found = cleaned(documents(spark, texts), documents_at_least=5)
@@ -25,10 +28,9 @@ def test_exact_lines_match_brute_force(spark):
     lines = [prose(i, 3 + i % 9, 50) for i in range(40)]
     texts = ["\n".join(lines[(i * k) % 40] for k in range(1, 6)) for i in range(60)]
     uses = {line: sum(line in t.split("\n") for t in texts) for line in lines}
-    digits_removed = str.maketrans("0123456789", "abcdefghij")
-    found = cleaned(documents(spark, [t.translate(digits_removed) for t in texts]), documents_at_least=8, agreement=1.0)
+    found = cleaned(documents(spark, [t.translate(LETTERS) for t in texts]), documents_at_least=8, agreement=1.0)
     for i, text in enumerate(texts):
-        assert found[i][0] == "\n".join(x for x in text.split("\n") if uses[x] < 8).translate(digits_removed)
+        assert found[i][0] == "\n".join(x for x in text.split("\n") if uses[x] < 8).translate(LETTERS)
 
 
 def test_no_rows(spark):
