@@ -196,7 +196,8 @@ def near_copy_classes(
     firsts = found.join(copies.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     groups = firsts.select("id", F.explode("bands").alias("band"))
     by_id = groups.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = stored(groups.join(by_id, "band").where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    groups = stored(groups.join(by_id, "band"), "groups")
+    pairs = stored(groups.where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs")
 
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
@@ -204,10 +205,9 @@ def near_copy_classes(
     links = stored(similar_pairs(pairs, sets, similarity), "links")
     classes = components(links)
 
-    turned = F.xxhash64("id", "band")
-    other = groups.groupBy("band").agg(F.min(F.struct(turned.alias("turn"), F.col("id").alias("a"))).alias("centre"), F.count("*").alias("n"))
-    other = other.where("n > 1").select("band", "centre.a")
-    more = groups.join(other, "band").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
+    turned = F.struct(F.xxhash64("id", "band").alias("turn"), F.col("id").alias("a"))
+    other = groups.groupBy("band").agg(F.min(turned).alias("centre")).select("band", "centre.a")
+    more = groups.drop("a").join(other, "band").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
     more = more.where("a != b").distinct().join(pairs, ["a", "b"], "left_anti")
     for end in ("a", "b"):
         label = classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}"))
