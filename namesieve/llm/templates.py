@@ -117,8 +117,8 @@ def without_repeated_lines(
     lines: remove those first.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
-    lines = stored(document_lines(texts, depth), "lines")
-    templates = stored(template_of_lines(lines.select("leaf", "line", "words"), agreement), "templates")
+    templates = stored(template_of_lines(document_lines(texts, depth), agreement), "templates")
+    lines = stored(document_lines(texts, depth).select("id", "number", "line"), "lines")
     uses = lines.select("id", "number", "line").join(templates, "line")
     counts = uses.select("template", "id").distinct().groupBy("template").agg(F.count("*").alias("n"))
     repeated = templates.join(counts.where(F.col("n") >= documents_at_least), "template", "left_semi").select("line")
