@@ -67,7 +67,7 @@ def personal_data_spans(spark, tables_dir):
     """Where every document holds personal data: counts, a digest of the pattern matches, and all spans."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", personal_data.personal_data("text").alias("found"))
     counts = [
-        F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+        F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
         for kind in personal_data.PATTERN_KINDS
     ]
     base = F.sha2(personal_data.listed("found", personal_data.PATTERN_KINDS).cast("binary"), 256)

@@ -40,7 +40,7 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, dtype: str = "
     files = stored(files.mapInArrow(search, "path string, tokens bigint, ends array<bigint>"), "document-ends")
 
     earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    last_end = F.when(F.size("ends") > 0, F.col("before") + F.element_at("ends", -1) + 1)
+    last_end = F.when(F.size("ends") > 0, F.col("before") + F.try_element_at("ends", F.lit(-1)) + 1)
     scan = (
         files.select("path", "tokens", F.size("ends").alias("n"), F.slice("ends", -1, 1).alias("ends"))
         .withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
@@ -51,7 +51,7 @@ def document_lengths(spark: SparkSession, path: str, end_id: int, dtype: str = "
     )
     places = F.transform("ends", lambda end: end + F.col("before"))
     total = F.col("before") + F.col("tokens")
-    rest = F.when(F.col("is_last") & (F.coalesce(F.element_at(places, -1) + 1, "open_from") < total), F.array(total))
+    rest = F.when(F.col("is_last") & (F.coalesce(F.try_element_at(places, F.lit(-1)) + 1, "open_from") < total), F.array(total))
     placed = files.join(scan, "path").select(
         "documents", "open_from", F.size("ends").alias("n"), F.concat(places, F.coalesce(rest, F.array().cast("array<bigint>"))).alias("places")
     )
