@@ -54,7 +54,10 @@ def _fit_weighted(
         maxIter=max_iter,
         tol=tol,
     )
-    return lr.fit(assembled)
+    model = lr.fit(assembled)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the fit did not converge within {max_iter} iterations")
+    return model
 
 
 def _patterns(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -197,7 +200,7 @@ def learned_invalid_name_scores(
     rows = reviewed.select(
         *[c.alias(n) for n, c in indicators.items()], F.col("is_invalid").cast("double").alias("label")
     )
-    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, max_iter=50, tol=1e-6)
+    model = _fit_weighted(_patterns(rows, inputs), inputs, reg, tol=1e-6)
     unique = name_features(distinct_entries(entries.select("entry_id", "name")))
     scored_inputs = unique.select("entry_id", *[c.alias(n) for n, c in indicators.items()])
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(scored_inputs)

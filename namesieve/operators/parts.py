@@ -194,7 +194,7 @@ def length_density(values: DataFrame, column: str, points: int = 200) -> DataFra
     variance = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - F.lit(1.0))
     s = F.sqrt(F.greatest(variance, F.lit(0.0)))
     spread = stats.withColumn("s", F.when(n > 1, s)).withColumn("h", F.col("s") * F.pow(n, F.lit(-0.2)))
-    grid = spread.where(F.col("s") > 0).select(
+    grid = spread.where((F.col("s") > 0) & (F.col("hi") > F.col("lo"))).select(
         "l", "c", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
     )
     step = F.lit(float(points - 1))

@@ -51,13 +51,16 @@ def custom_weight_scores(
     return anomaly_scores(df, keep, name, rules)
 
 
-def high_priority(scored: DataFrame) -> DataFrame:
-    """Rows in the HIGH band, with every column."""
-    return scored.where(F.col("anomaly_category") == F.lit("HIGH"))
+def high_priority(scored: DataFrame, rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
+    """Rows in the HIGH band of ``rules``, with every column.
+
+    The filter is on the score: one on the band would test every pattern again.
+    """
+    return scored.where(F.col("anomaly_score") >= rules.high_from)
 
 
 def high_priority_names(df: DataFrame, name: str = "name", rules: ScoreRules = DEFAULT_RULES) -> DataFrame:
-    return high_priority(scored_features(df, name, rules))
+    return high_priority(scored_features(df, name, rules), rules)
 
 
 def _ranking_order(name: str, key: str | None):
@@ -141,13 +144,19 @@ def score_histogram(
     df: DataFrame,
     name: str = "name",
     rules: ScoreRules = DEFAULT_RULES,
-    highest: int = 13,
+    highest: int | None = None,
 ) -> DataFrame:
     """Rows at every integer score from 0 to ``highest``, with 0 for scores no row has.
 
-    13 is the highest score the default rules can give: an empty name scores
-    missing + short, and no non-empty name can collect more.
+    Without ``highest`` the range ends at the most that ``rules`` can give (13 by
+    default): an empty name is missing and short, a name too short for two
+    characters has one kind of character, and a longer one can have them all.
     """
+    if highest is None:
+        kinds = (rules.script, rules.digits, rules.special)
+        together = sum(kinds) + rules.periods
+        short = rules.short + (max(kinds) if rules.short_limit <= 2 else together)
+        highest = max(rules.missing + rules.short, short, together + rules.long)
     counts = scored_features(df, name, rules).groupBy("anomaly_score").agg(
         F.count(F.lit(1)).alias("count")
     )

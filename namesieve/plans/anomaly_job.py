@@ -25,7 +25,7 @@ from namesieve.operators.prevalence import (
     percent,
     prevalence_long_sql,
 )
-from namesieve.operators.scoring import SCORED_FEATURES_SQL, rank_top
+from namesieve.operators.scoring import SCORED_FEATURES_SQL, high_priority, rank_top
 from namesieve.sources.sinks import read_back, write_parquet
 
 BANDS = ("HIGH", "MEDIUM", "LOW", "NORMAL")
@@ -102,7 +102,7 @@ def run_anomaly_job(
     scored = features.withColumn("anomaly_score", score).withColumn(
         "anomaly_category", anomaly_category(F.col("anomaly_score"), rules)
     )
-    write_parquet(scored.where(F.col("anomaly_category") == "HIGH"), paths.high_priority)
+    write_parquet(high_priority(scored, rules), paths.high_priority)
 
     write_parquet(flag_examples_of_features(features, examples_per_flag, key, name), paths.examples)
     non_empty = features.where(~F.col("is_empty"))

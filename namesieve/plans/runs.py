@@ -23,6 +23,7 @@ from namesieve.operators import (
     features,
     learning,
     lengths,
+    misfits,
     parts,
     prevalence,
     reviews as R,
@@ -425,6 +426,16 @@ def entry_quarantine(spark, tables_dir):
     return _validated_load(spark, tables_dir)[1]
 
 
+def placeholder_values(spark, tables_dir):
+    """Per source, the placeholders typed instead of a name and their rows."""
+    return misfits.placeholder_values(_entries(spark, tables_dir))
+
+
+def locale_script_mismatch(spark, tables_dir):
+    """Names in a script that their declared locale doesn't use."""
+    return misfits.locale_script_mismatch(_entries(spark, tables_dir))
+
+
 def _merged_persons(spark, tables_dir):
     folder = new_run_dir(spark, "person_corrections_merge")
     changes = read_table(spark, tables_dir, "name_corrections")
@@ -461,35 +472,13 @@ def daily_partition_scoring(spark, tables_dir):
     return sinks.read_back(spark, path, sinks.SCORED_DAY_SCHEMA)
 
 
-def scored_entries_upsert(spark, tables_dir, rows_per_bucket: int = 1_000_000, days_per_merge: int = 8):
-    """Merge the load days in date order into an initially empty scored table.
-
-    The entries are first laid out by load date, so each day's batch is read
-    from its own partitions. Days are merged in date order, ``days_per_merge``
-    consecutive days per merge ordered by day (later days win, exactly as
-    merging them one by one), and the last day is merged once more, which
-    changes nothing. The table gets about ``rows_per_bucket`` rows per bucket.
-    """
+def scored_entries_upsert(spark, tables_dir):
+    """Merge every load day in date order into an initially empty scored table, the last day twice."""
     entries = _entries(spark, tables_dir)
-    folder = new_run_dir(spark, "scored_entries_upsert")
-    by_day = os.path.join(folder, "entries_by_load_date")
-    sinks.write_parquet(
-        entries.withColumn("load_date", utc_date(F.col("loaded_at"))), by_day, partition_by=("load_date",)
-    )
-    staged = spark.read.parquet(by_day)
-    days = [r["load_date"] for r in staged.select("load_date").distinct().orderBy("load_date").collect()]
-    if not days:
-        return spark.createDataFrame([], sinks.SCORED_ENTRY_SCHEMA)
-    buckets = max(1, min(1024, -(-staged.count() // rows_per_bucket)))
-    target = os.path.join(folder, "scored")
-
-    day_number = F.unix_date(F.col("load_date")).alias("day_number")
-    for start in range(0, len(days), days_per_merge):
-        chunk = days[start:start + days_per_merge]
-        batch = staged.where(F.col("load_date").isin(chunk)).select("*", day_number).drop("load_date")
-        sinks.upsert_scored_entries(spark, batch, target, buckets, order="day_number")
-    last = staged.where(F.col("load_date") == F.lit(days[-1])).drop("load_date")
-    sinks.upsert_scored_entries(spark, last, target, buckets)
+    target = os.path.join(new_run_dir(spark, "scored_entries_upsert"), "scored")
+    days = [r["day"] for r in entries.select(utc_date(F.col("loaded_at")).alias("day")).distinct().orderBy("day").collect()]
+    for day in [*days, *days[-1:]]:
+        sinks.upsert_scored_entries(spark, sinks.loaded_on(entries, day), target, merge=day.toordinal())
     return sinks.read_scored_entries(spark, target)
 
 
@@ -522,7 +511,12 @@ def streaming_category_counts(spark, tables_dir):
     sink, checkpoint = _stream_folders(spark, "streaming_category_counts")
     stream = streams.entries_stream(spark, table_path(tables_dir, "name_entries"))
     streams.run_until_done(streams.category_counts(stream, sink, checkpoint))
-    schema = T.StructType(
-        [T.StructField("anomaly_category", T.StringType()), T.StructField("entries", T.LongType())]
-    )
-    return sinks.read_back(spark, sink, schema)
+    return streams.read_category_counts(spark, sink)
+
+
+def streaming_prevalence_windows(spark, tables_dir):
+    """Hourly windows of entry time with problem counts, from the stream."""
+    sink, checkpoint = _stream_folders(spark, "streaming_prevalence_windows")
+    stream = streams.entries_stream(spark, table_path(tables_dir, "name_entries"))
+    streams.run_until_done(streams.prevalence_windows(stream, sink, checkpoint))
+    return streams.read_windows(spark, sink, input_ended=True)

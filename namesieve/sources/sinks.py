@@ -1,13 +1,14 @@
 """Writing results: feature and HIGH exports, partitioned tables and upserts.
 
 All writers are plain Parquet through the DataFrame writer, so they run as
-one distributed job and commit atomically per job. Partitioned writers use
-dynamic partition overwrite: only the partitions present in the written rows
-are replaced, which makes reruns of one day or one batch idempotent.
+one distributed job. A day or a batch has a folder of its own, and writing it
+again replaces that folder alone, so a rerun repeats nothing and a failed
+write leaves all other folders as they were.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -46,7 +47,9 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -64,7 +67,7 @@ def export_high_priority(
     entries: DataFrame, path: str, name: str = "name", rules: ScoreRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the HIGH rows with features, score and band, replacing ``path``."""
-    high = high_priority(scored_features(entries, name, rules))
+    high = high_priority(scored_features(entries, name, rules), rules)
     write_parquet(high, path)
     return read_back(entries.sparkSession, path, high.schema)
 
@@ -98,18 +101,26 @@ def score_load_days(
 ) -> None:
     """Score the entries loaded on ``days`` (UTC dates, all when None) into ``path``.
 
-    The table is partitioned by ``load_date`` and only the partitions of the
-    days written are replaced, so rerunning a day gives the same table and
-    leaves other days alone. Copies are removed within each day (copies of
-    an entry share their load date) before the rows are rebalanced by day.
+    The table is partitioned by ``load_date``. Each of the ``days`` is read by its
+    range of load times and replaces its own partition, also when it no longer has
+    rows; other days stay as they are. Copies of an entry share their load date, so
+    they are removed within each day.
     """
-    scored = scored_features(entries, "name", rules).withColumn(
-        "load_date", utc_date(F.col("loaded_at"))
-    )
-    if days is not None:
-        scored = scored.where(F.col("load_date").isin([F.lit(d).cast("date") for d in days]))
-    rows = clustered_for_partitions(distinct_entries(scored.select(*SCORED_DAY_COLUMNS)), "load_date")
-    write_parquet(rows, path, partition_by=("load_date",), dynamic=True)
+    if days is None:
+        scored = scored_features(entries, "name", rules).withColumn("load_date", utc_date(F.col("loaded_at")))
+        rows = clustered_for_partitions(distinct_entries(scored.select(*SCORED_DAY_COLUMNS)), "load_date")
+        write_parquet(rows, path, partition_by=("load_date",), dynamic=True)
+        return
+    for day in days:
+        scored = scored_features(loaded_on(entries, day), "name", rules)
+        write_parquet(distinct_entries(scored.select(*SCORED_DAY_COLUMNS[1:])), f"{path}/load_date={day}")
+
+
+def loaded_on(entries: DataFrame, day: str) -> DataFrame:
+    """The entries loaded on a UTC date, by a range of ``loaded_at`` that the scan can use."""
+    start = dt.datetime.fromisoformat(str(day)).replace(tzinfo=dt.timezone.utc)
+    loaded = F.col("loaded_at")
+    return entries.where((loaded >= F.lit(start)) & (loaded < F.lit(start + dt.timedelta(days=1))))
 
 
 SCORED_DAY_SCHEMA = T.StructType(
@@ -146,65 +157,26 @@ SCORED_ENTRY_SCHEMA = T.StructType(
 )
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def upsert_scored_entries(
-    spark: SparkSession,
-    batch: DataFrame,
-    target: str,
-    buckets: int = 8,
-    order: str | None = None,
-    rules: ScoreRules = DEFAULT_RULES,
+    spark: SparkSession, batch: DataFrame, target: str, merge: int, rules: ScoreRules = DEFAULT_RULES
 ) -> None:
     """Merge a batch of entries into the scored table at ``target``, keyed by entry id.
 
-    The table is partitioned by a hash bucket of the entry id. The batch is
-    scored, and the rows of the buckets it touches are read back. Both are
-    shuffled once, on the bucket, and within each bucket every id keeps its
-    batch row if it has one, else its stored row. With ``order``, a column of
-    the batch, an id repeated in the batch keeps the row with the largest
-    value: a batch holding several days, ordered by day, leaves the same table
-    as merging the days one after another, as a catch-up run would. Only
-    touched buckets are rewritten (dynamic partition overwrite), one task
-    and one file per bucket. Merging the same batch again changes nothing.
-    Choose ``buckets`` so that one bucket fits one task, and always merge a
-    table with the same bucket count.
+    The batch is scored and written as merge number ``merge``; no stored row is
+    read or rewritten, so the cost follows the batch and a crash loses nothing.
+    Reading the table keeps each id's row from its highest merge. Number
+    merges in the order they apply, such as by load day: merging a batch again under
+    its number replaces it and changes nothing.
     """
-    columns = list(SCORED_ENTRY_COLUMNS)
-    rank = F.col(order).cast("long") if order else F.lit(0).cast("long")
-    scored = (
-        scored_features(batch, "name", rules)
-        .select(*columns, rank.alias("batch_order"))
-        .withColumn("bucket", bucket_of("entry_id", buckets))
-        .withColumn("from_batch", F.lit(1))
-    )
-    schema = T.StructType(SCORED_ENTRY_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-    try:
-        stored = spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        stored = None
-    rows = scored
-    if stored is not None:
-        if buckets > 1:
-            touched = scored.select("bucket").distinct()
-            stored = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        rows = stored.select(
-            *columns, F.lit(0).cast("long").alias("batch_order"), "bucket", F.lit(0).alias("from_batch")
-        ).unionByName(scored)
-    payload = F.struct("from_batch", "batch_order", *[c for c in columns if c != "entry_id"])
-    merged = (
-        rows.repartition(buckets, "bucket")
-        .groupBy("bucket", "entry_id")
-        .agg(F.max(payload).alias("row"))
-        .select(*[F.col(f"row.{c}").alias(c) if c != "entry_id" else F.col(c) for c in columns], "bucket")
-    )
-    write_parquet(merged, target, partition_by=("bucket",), dynamic=True)
+    scored = scored_features(batch, "name", rules).select(*SCORED_ENTRY_COLUMNS)
+    write_parquet(distinct_entries(scored), f"{target}/merge={merge}")
 
 
 def read_scored_entries(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SCORED_ENTRY_SCHEMA).parquet(target).select(*SCORED_ENTRY_COLUMNS)
+    """The merged table: one row per entry id, from the latest merge that has it."""
+    merged = read_back(spark, target, T.StructType([*SCORED_ENTRY_SCHEMA.fields, T.StructField("merge", T.IntegerType())]))
+    latest = F.max(F.struct("merge", *SCORED_ENTRY_COLUMNS[1:])).alias("row")
+    return merged.groupBy("entry_id").agg(latest).select("entry_id", *[f"row.{c}" for c in SCORED_ENTRY_COLUMNS[1:]])
 
 
 DAILY_PARTITION_SCORING_SQL = f"""

@@ -1,9 +1,8 @@
 """Shared work folders for jobs that write tables, checkpoints and stream state.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``,
-which every executor can reach. Only where that setting is absent, as in a
-local session, a fresh local folder is made and registered as the
-checkpoint directory.
+which every executor can reach. Only a local session may leave it unset: a
+fresh local folder is then made and registered as the checkpoint directory.
 """
 
 from __future__ import annotations
@@ -16,7 +15,10 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only when none is configured."""
+    """The session's checkpoint folder, setting a local one only when none is configured.
+
+    Raises ValueError on a cluster without one, where a local folder would lose rows.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -24,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="namesieve-"))
     return sc.getCheckpointDir().rstrip("/")
 

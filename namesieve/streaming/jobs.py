@@ -1,101 +1,123 @@
 """Structured Streaming jobs over name entries.
 
-Entries arrive as Parquet files in load order. Every job keeps its progress
-in a checkpoint folder and writes through an exactly-once sink, so a stopped
-or failed job resumes where it left off without losing or repeating rows.
-Redelivered copies are dropped with ``dropDuplicatesWithinWatermark``: copies
-are identical rows, so they share their load time, and the dedup state for an
-id is released once the watermark has passed it. State therefore stays
-bounded by the watermark delay rather than growing with the whole history.
+Entries arrive as Parquet files. Every micro-batch adds the entries that no
+earlier batch had, in a folder named after the batch: a batch that is
+replayed after a failure replaces its own folder. Copies of an entry share their
+load time, so a batch is compared only with stored entries from its own range
+of load times. No entry is dropped for being late, and no state grows in
+memory, however the input is split into batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from namesieve.functions.scoring import DEFAULT_RULES, ScoreRules
 from namesieve.operators.entries import DISTINCT_SCORED_ENTRIES_SQL
-from namesieve.operators.scoring import scored_features
-from namesieve.sources.sinks import SCORED_ENTRY_COLUMNS
+from namesieve.operators.scoring import high_priority, scored_features
+from namesieve.sources.sinks import SCORED_ENTRY_COLUMNS, read_back, write_parquet
 from namesieve.sources.tables import NAME_ENTRIES_SCHEMA, stream_source_path
 
+STORED_KEY = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
-def entries_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Name entries read as a stream from a folder (or a single file) of Parquet."""
-    reader = spark.readStream.schema(NAME_ENTRIES_SCHEMA)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def entries_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Name entries read as a stream from a folder (or a single file) of Parquet, some files per batch."""
+    reader = spark.readStream.schema(NAME_ENTRIES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(path))
 
 
-def without_copies(stream: DataFrame, event_time: str = "loaded_at", delay: str = "1 day") -> DataFrame:
-    """Drop redelivered copies of an entry id seen within ``delay`` of event time."""
-    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["entry_id"])
+def store_new_entries(batch: DataFrame, batch_id: int, store: str) -> str:
+    """Write the entries of ``batch`` that no other batch stored, and return their folder.
 
+    ``batch`` needs ``entry_id`` and ``loaded_at``; an id is stored once.
+    """
+    span = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).first()
+    known = read_back(batch.sparkSession, store, STORED_KEY).where(F.col("batch") != batch_id)
+    known = known.where(F.col("loaded_at").between(F.lit(span["first"]), F.lit(span["last"])))
+    new = batch.dropDuplicates(["entry_id"]).join(known.select("entry_id"), "entry_id", "left_anti")
+    folder = f"{store}/batch={batch_id}"
+    write_parquet(new.select(*batch.columns), folder)
+    return folder
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+
+def _start(
+    rows: DataFrame, write: Callable[[DataFrame, int], object], checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def incremental_scoring(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    rules: ScoreRules = DEFAULT_RULES,
-    available_now: bool = True,
+    stream: DataFrame, sink: str, checkpoint: str, rules: ScoreRules = DEFAULT_RULES, available_now: bool = True
 ) -> StreamingQuery:
     """Score each distinct entry once and append it to the Parquet table at ``sink``."""
-    scored = scored_features(without_copies(stream), "name", rules).select(*SCORED_ENTRY_COLUMNS)
-    writer = scored.writeStream.format("parquet").outputMode("append").option("path", sink)
-    return _start(writer, checkpoint, available_now)
+    scored = scored_features(stream, "name", rules).select(*SCORED_ENTRY_COLUMNS)
+    return _start(scored, lambda batch, n: store_new_entries(batch, n, sink) and None, checkpoint, available_now)
 
 
 ALERT_COLUMNS = ("entry_id", "source_id", "name", "loaded_at", "anomaly_score")
 
 
 def high_priority_alerts(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    rules: ScoreRules = DEFAULT_RULES,
-    available_now: bool = True,
+    stream: DataFrame, sink: str, checkpoint: str, rules: ScoreRules = DEFAULT_RULES, available_now: bool = True
 ) -> StreamingQuery:
     """Append one alert row per distinct HIGH entry to the Parquet table at ``sink``."""
-    scored = scored_features(without_copies(stream), "name", rules)
-    alerts = scored.where(F.col("anomaly_category") == "HIGH").select(*ALERT_COLUMNS)
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", sink)
-    return _start(writer, checkpoint, available_now)
+    alerts = high_priority(scored_features(stream, "name", rules), rules).select(*ALERT_COLUMNS)
+    return _start(alerts, lambda batch, n: store_new_entries(batch, n, sink) and None, checkpoint, available_now)
+
+
+def _counted(
+    stream: DataFrame, sink: str, checkpoint: str, count: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    """Store each batch's new entries under ``sink``/entries and their counts under ``sink``/counts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = store_new_entries(batch, batch_id, f"{sink}/entries")
+        new = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+        write_parquet(count(new), f"{sink}/counts/batch={batch_id}")
+
+    return _start(stream.select("entry_id", "name", "entered_at", "loaded_at"), write, checkpoint, available_now)
+
+
+CATEGORY_COUNTS = T.StructType([T.StructField("anomaly_category", T.StringType()), T.StructField("entries", T.LongType())])
 
 
 def category_counts(
-    stream: DataFrame,
-    sink: str,
-    checkpoint: str,
-    rules: ScoreRules = DEFAULT_RULES,
-    available_now: bool = True,
+    stream: DataFrame, sink: str, checkpoint: str, rules: ScoreRules = DEFAULT_RULES, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep a running count of distinct entries per band in the table at ``sink``.
+    """Keep a running count of distinct entries per band; read it with ``read_category_counts``."""
 
-    The aggregate holds one row per band in the state store. Each micro-batch
-    replaces the sink with the complete counts, so replaying a batch after a
-    restart writes the same table again.
-    """
-    scored = scored_features(without_copies(stream), "name", rules)
-    counts = scored.groupBy("anomaly_category").agg(F.count(F.lit(1)).alias("entries"))
+    def count(new: DataFrame) -> DataFrame:
+        return scored_features(new, "name", rules).groupBy("anomaly_category").agg(F.count("*").alias("entries"))
+
+    return _counted(stream, sink, checkpoint, count, available_now)
 
-    def replace_counts(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(replace_counts)
-    return _start(writer, checkpoint, available_now)
+def read_category_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Distinct entries per band so far: the sum over all batches."""
+    counts = read_back(spark, f"{sink}/counts", CATEGORY_COUNTS)
+    return counts.groupBy("anomaly_category").agg(F.sum("entries").alias("entries"))
 
 
 WINDOW_COLUMNS = ("window_start", "window_end", "entries", "empty", "non_latin", "digits", "special", "high")
+WINDOW_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampType()) for c in WINDOW_COLUMNS[:2]]
+    + [T.StructField(c, T.LongType()) for c in WINDOW_COLUMNS[2:]]
+)
 
 
 def prevalence_windows(
@@ -103,39 +125,44 @@ def prevalence_windows(
     sink: str,
     checkpoint: str,
     lateness: str = "2 hours",
-    watermark_delay: str = "3 hours",
     window: str = "1 hour",
     rules: ScoreRules = DEFAULT_RULES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Hourly windows of entry time with problem counts, each emitted once final.
+    """Hourly windows of entry time with problem counts; read them with ``read_windows``.
 
     Rows loaded more than ``lateness`` after they were entered are never
-    counted; that rule uses the row's own two times, so it does not depend
-    on batch boundaries. Because entries arrive in load order, a counted row
-    is never older than the newest entry time seen minus ``lateness``; the
-    watermark delay adds a margin to that, so no counted row is dropped and a
-    window is appended once the watermark passes its end.
+    counted. That rule uses the row's own two times, and windows are summed over
+    batches, so neither batch sizes nor restarts change a window.
+    """
+    on_time = stream.where(F.col("loaded_at") <= F.col("entered_at") + F.expr(f"INTERVAL {lateness}"))
+
+    def count(new: DataFrame) -> DataFrame:
+        counts = scored_features(new, "name", rules).groupBy(F.window("entered_at", window).alias("w")).agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.count_if(F.col("is_empty")).alias("empty"),
+            F.count_if(F.col("has_chinese") | F.col("has_arabic") | F.col("has_cyrillic")).alias("non_latin"),
+            F.count_if(F.col("has_digits")).alias("digits"),
+            F.count_if(F.col("has_special_chars")).alias("special"),
+            F.count_if(F.col("anomaly_score") >= rules.high_from).alias("high"),
+        )
+        return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *WINDOW_COLUMNS[2:])
+
+    return _counted(on_time, sink, checkpoint, count, available_now)
+
+
+def read_windows(spark: SparkSession, sink: str, input_ended: bool = False, lateness: str = "2 hours") -> DataFrame:
+    """The windows that can no longer change, or all of them once the input has ended.
+
+    Entries arrive in load order, so a window is final when an entry was loaded
+    ``lateness`` after the window's end.
     """
-    watermarked = stream.withWatermark("entered_at", watermark_delay)
-    on_time = watermarked.where(
-        F.col("loaded_at") <= F.col("entered_at") + F.expr(f"INTERVAL {lateness}")
-    )
-    unique = on_time.dropDuplicatesWithinWatermark(["entry_id"])
-    scored = scored_features(unique, "name", rules)
-    counts = scored.groupBy(F.window("entered_at", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.col("is_empty")).alias("empty"),
-        F.count_if(F.col("has_chinese") | F.col("has_arabic") | F.col("has_cyrillic")).alias("non_latin"),
-        F.count_if(F.col("has_digits")).alias("digits"),
-        F.count_if(F.col("has_special_chars")).alias("special"),
-        F.count_if(F.col("anomaly_category") == "HIGH").alias("high"),
-    )
-    rows = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *WINDOW_COLUMNS[2:]
-    )
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink)
-    return _start(writer, checkpoint, available_now)
+    windows = read_back(spark, f"{sink}/counts", WINDOW_SCHEMA).groupBy("window_start", "window_end")
+    windows = windows.agg(*[F.sum(c).alias(c) for c in WINDOW_COLUMNS[2:]])
+    if input_ended:
+        return windows
+    newest = read_back(spark, f"{sink}/entries", STORED_KEY).agg(F.max("loaded_at")).first()[0]
+    return windows.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") < F.lit(newest).cast("timestamp"))
 
 
 def run_until_done(query: StreamingQuery) -> None:

@@ -8,27 +8,23 @@ from namesieve.functions.scoring import DEFAULT_RULES, ScoreRules
 from namesieve.operators import examples, features, lengths, prevalence, scoring
 from namesieve.sources.tables import rows
 
-# A sample of nineteen typical and problematic names, with the values the
-# feature and scoring rules give for each: length, score and band.
+# Names made up for the test, one for each rule, with length, score and band.
 SAMPLE = [
-    ("John Smith", 10, 0, "NORMAL"),
-    ("Mary O'Brien", 12, 0, "NORMAL"),
-    ("José García", 11, 0, "NORMAL"),
-    ("张伟", 2, 3, "LOW"),
-    ("Anne-Marie", 10, 0, "NORMAL"),
-    ("Dr. Johnson", 11, 0, "NORMAL"),
-    ("Test123", 7, 2, "LOW"),
-    ("   ", 0, 13, "HIGH"),
+    ("Ingrid Solheim", 14, 0, "NORMAL"),
+    ("D'Amico", 7, 0, "NORMAL"),
+    ("Zoë Brontë", 10, 0, "NORMAL"),
+    ("Jean-Luc", 8, 0, "NORMAL"),
+    ("Prof. Hale", 10, 0, "NORMAL"),
+    ("王芳芳", 3, 3, "LOW"),
+    ("Иван Петров", 11, 3, "LOW"),
+    ("ليلى", 4, 3, "LOW"),
+    ("Route66", 7, 2, "LOW"),
+    ("A..B. Cole", 10, 2, "LOW"),
+    ("Q", 1, 3, "LOW"),
+    ("x" * 51, 51, 2, "LOW"),
+    ("eve@home.example", 16, 4, "MEDIUM"),
+    ("\t \n", 0, 13, "HIGH"),
     ("", 0, 13, "HIGH"),
-    ("João Silva", 10, 0, "NORMAL"),
-    ("François Dupont", 15, 0, "NORMAL"),
-    ("Al-Rahman", 9, 0, "NORMAL"),
-    ("O'Neil-Smith", 12, 0, "NORMAL"),
-    ("Mr. T", 5, 0, "NORMAL"),
-    ("李明", 2, 3, "LOW"),
-    ("Test@User", 9, 4, "MEDIUM"),
-    ("John..Doe", 9, 2, "LOW"),
-    ("محمد", 4, 3, "LOW"),
     (None, None, 10, "HIGH"),
 ]
 
@@ -57,24 +53,24 @@ def test_sample_lengths_scores_and_bands(sample):
 
 def test_sample_prevalence(sample):
     wide = prevalence.prevalence_counts(sample).first().asDict()
-    assert wide["total_records"] == 19
+    assert wide["total_records"] == 16
     assert (wide["null_count"], wide["empty_count"]) == (1, 3)
-    assert (wide["chinese_count"], wide["arabic_count"], wide["cyrillic_count"]) == (2, 1, 0)
-    assert (wide["with_periods"], wide["with_hyphens"], wide["with_apostrophes"], wide["with_titles"]) == (3, 3, 2, 2)
-    assert (wide["with_digits"], wide["with_special"], wide["with_accents"], wide["purely_alpha"]) == (1, 1, 3, 1)
+    assert (wide["chinese_count"], wide["arabic_count"], wide["cyrillic_count"]) == (1, 1, 1)
+    assert (wide["with_periods"], wide["with_hyphens"], wide["with_apostrophes"], wide["with_titles"]) == (3, 1, 1, 1)
+    assert (wide["with_digits"], wide["with_special"], wide["with_accents"], wide["purely_alpha"]) == (1, 1, 1, 3)
 
 
 def test_sample_reports(sample):
     stats = lengths.name_length_stats(sample).first()
-    assert (stats.min_length, stats.max_length) == (2, 15)
-    assert stats.avg_length == pytest.approx(138 / 16)
+    assert (stats.min_length, stats.max_length) == (1, 51)
+    assert stats.avg_length == pytest.approx(152 / 13)
     short = sorted(r.name for r in lengths.short_names(sample).collect())
-    assert short == sorted(["张伟", "李明"])
-    assert lengths.long_names(sample).count() == 0
+    assert short == ["Q"]
+    assert lengths.long_names(sample).count() == 1
     dist = [(r.anomaly_category, r["count"]) for r in scoring.anomaly_distribution(sample).collect()]
-    assert dist == [("HIGH", 3), ("LOW", 5), ("MEDIUM", 1), ("NORMAL", 10)]
+    assert dist == [("HIGH", 3), ("LOW", 7), ("MEDIUM", 1), ("NORMAL", 5)]
     top = [r.anomaly_score for r in scoring.top_anomalies(sample, k=10).orderBy("rank").collect()]
-    assert top == [13, 13, 10, 4, 3, 3, 3, 2, 2]
+    assert top == [13, 13, 10, 4, 3, 3, 3, 3, 2, 2]
 
 
 def test_has_accents_is_false_for_null(spark):

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from namesieve.operators import corrections, features, scoring
 from namesieve.plans.load_job import LoadPaths, run_validated_load
@@ -76,21 +77,42 @@ def test_daily_partitions_replace_only_their_day(spark, folder):
     assert len(before) == 2
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_upsert_replaces_by_id_and_is_idempotent(spark, folder, buckets):
-    target = os.path.join(folder, f"scored{buckets}")
-    batch1 = entry_rows(spark, [(i, 1, f"name{i}", T0, T0) for i in range(20)] + [(3, 1, "name3", T0, T0)])
-    sinks.upsert_scored_entries(spark, batch1, target, buckets)
-    batch2 = entry_rows(spark, [(3, 2, "", T0, T0), (50, 2, "new", T0, T0)])
-    sinks.upsert_scored_entries(spark, batch2, target, buckets)
+def test_rerun_of_a_day_without_rows_empties_it(spark, folder):
+    day = entry_rows(spark, [(1, 1, "a", T0, T0), (2, 1, "b", T0, T0 + dt.timedelta(days=1))])
+    path = os.path.join(folder, "emptied")
+    sinks.score_load_days(day, path)
+    sinks.score_load_days(day.where("entry_id = 2"), path, ["2026-03-01"])
+    assert [r.entry_id for r in sinks.read_back(spark, path, sinks.SCORED_DAY_SCHEMA).collect()] == [2]
+
+
+def test_a_load_day_is_read_by_its_range(spark, sf0001):
+    entries = spark.read.parquet(os.path.join(sf0001, "name_entries.parquet"))
+    plan = sinks.loaded_on(entries, "2026-03-01")._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(loaded_at" in pushed and "LessThan(loaded_at" in pushed
+
+
+def test_upsert_keeps_the_latest_merge_and_is_idempotent(spark, folder):
+    target = os.path.join(folder, "scored")
+    first = entry_rows(spark, [(i, 1, f"name{i}", T0, T0) for i in range(20)] + [(3, 1, "name3", T0, T0)])
+    second = entry_rows(spark, [(3, 2, "", T0, T0), (50, 2, "new", T0, T0)])
+    for batch, merge in ((first, 1), (second, 2)):
+        sinks.upsert_scored_entries(spark, batch, target, merge)
     once = sorted_rows(sinks.read_scored_entries(spark, target))
-    sinks.upsert_scored_entries(spark, batch2, target, buckets)
-    twice = sorted_rows(sinks.read_scored_entries(spark, target))
-    assert once == twice
-    got = {r[0]: r for r in twice}
-    assert len(got) == 21 and len(twice) == 21
-    assert got[3][2] == "" and got[3][5] == 13
-    assert got[50][2] == "new"
+    for batch, merge in ((second, 2), (first, 1)):
+        sinks.upsert_scored_entries(spark, batch, target, merge)
+    assert sorted_rows(sinks.read_scored_entries(spark, target)) == once
+    got = {r[0]: r for r in once}
+    assert len(got) == len(once) == 21
+    assert got[3][2] == "" and got[3][5] == 13 and got[50][2] == "new"
+
+
+def test_only_a_missing_folder_reads_as_an_empty_table(spark, folder):
+    schema = sinks.SCORED_DAY_SCHEMA
+    assert sinks.read_back(spark, os.path.join(folder, "none"), schema).count() == 0
+    wrong = T.StructType([T.StructField("a", T.LongType()), T.StructField("a", T.LongType())])
+    with pytest.raises(AnalysisException):
+        sinks.read_back(spark, folder, wrong)
 
 
 def test_validated_load_rejects_a_changed_schema(spark, folder):
@@ -195,21 +217,3 @@ def test_parts_job_writes_every_output(spark, folder):
         parts.first_length_histogram(people))
     assert spark.read.parquet(paths.first_length_density).count() == 200
     assert sorted_rows(spark.read.parquet(paths.names_with_spaces)) == sorted_rows(parts.names_with_spaces(people))
-
-
-def test_merging_batches_together_equals_merging_them_in_turn(spark, folder):
-    day = [entry_rows(spark, rows_) for rows_ in (
-        [(1, 1, "a", T0, T0), (2, 1, "b", T0, T0)],
-        [(2, 1, "b2@", T0, T0), (3, 1, "", T0, T0), (3, 1, "", T0, T0)],
-        [(1, 2, "a3", T0, T0), (4, None, None, T0, T0)],
-    )]
-    one_by_one, together = os.path.join(folder, "turn"), os.path.join(folder, "together")
-    for batch in day:
-        sinks.upsert_scored_entries(spark, batch, one_by_one, 2)
-    sinks.upsert_scored_entries(spark, day[0], together, 2)
-    later = day[1].withColumn("day", F.lit(2)).unionByName(day[2].withColumn("day", F.lit(3)))
-    sinks.upsert_scored_entries(spark, later, together, 2, order="day")
-    a = sorted_rows(sinks.read_scored_entries(spark, one_by_one))
-    b = sorted_rows(sinks.read_scored_entries(spark, together))
-    assert a == b
-    assert {r[0]: r[2] for r in a} == {1: "a3", 2: "b2@", 3: "", 4: None}

@@ -58,23 +58,37 @@ def test_alerts_once_per_high_entry(spark, sf001, chunks):
 
 def test_category_counts_over_restarts(spark, sf001, chunks):
     _, _, sink, _ = feed(spark, chunks, streams.category_counts, "counts")
-    got = spark.read.parquet(sink).toPandas()
+    got = streams.read_category_counts(spark, sink).toPandas()
     want = duck(sf001).execute(streams.STREAMING_CATEGORY_COUNTS_SQL).df()
     assert_same_rows(got, want)
 
 
-def test_windows_emitted_once_and_complete(spark, sf001, chunks):
-    folder, source, sink, checkpoint = feed(spark, chunks, streams.prevalence_windows, "windows")
-    emitted_before_close = spark.read.parquet(sink).count()
-    newest = read_table(spark, sf001, "name_entries").agg(F.max("entered_at")).first()[0]
-    # A closing row made up for the test: entered a day after the newest entry
-    # and loaded a day later still, so it is never counted but moves the
-    # watermark past every open window.
-    closing = newest + dt.timedelta(days=1)
-    rows(spark, [(None, None, None, None, closing, closing + dt.timedelta(days=1))], NAME_ENTRIES_SCHEMA
-         ).coalesce(1).write.mode("append").parquet(source)
-    streams.run_until_done(streams.prevalence_windows(streams.entries_stream(spark, source), sink, checkpoint))
-    got = spark.read.parquet(sink).select(*streams.WINDOW_COLUMNS).toPandas()
+def test_windows_do_not_depend_on_batches(spark, sf001, chunks):
+    _, _, sink, _ = feed(spark, chunks, streams.prevalence_windows, "windows")
+    got = streams.read_windows(spark, sink, input_ended=True).toPandas()
     want = duck(sf001).execute(streams.STREAMING_PREVALENCE_WINDOWS_SQL).df()
-    assert 0 < emitted_before_close < len(want)
     assert_same_rows(got, want)
+    assert 0 < streams.read_windows(spark, sink).count() < len(want)
+
+
+def test_entries_out_of_load_order_are_all_scored(spark, odd):
+    entries = spark.read.parquet(os.path.join(odd, "name_entries.parquet"))
+    parts = [entries.where(F.pmod(F.hash("entry_id", "source_id"), F.lit(3)) == i) for i in range(3)]
+    parts.append(parts[0].limit(500))
+    _, _, sink, _ = feed(spark, parts, streams.incremental_scoring, "unordered")
+    got = read_back(spark, sink, SCORED_ENTRY_SCHEMA).toPandas()
+    assert_same_rows(got, duck(odd).execute(streams.INCREMENTAL_NAME_SCORING_SQL).df())
+
+
+def test_an_entry_dated_ahead_closes_no_window(spark):
+    # Made-up entries for the test: the first is dated a day after it was loaded.
+    start = dt.datetime(2026, 3, 1, 12)
+    hours = [dt.timedelta(hours=h) for h in range(4)]
+    data = [(9, 1, "Ann", None, start + dt.timedelta(days=1), start)]
+    data += [(i, 1, "Ben", None, start + h, start + h) for i, h in enumerate(hours)]
+    found = []
+    for size in (1, len(data)):
+        chunks = [rows(spark, data[i : i + size], NAME_ENTRIES_SCHEMA) for i in range(0, len(data), size)]
+        _, _, sink, _ = feed(spark, chunks, streams.prevalence_windows, "ahead")
+        found.append(sorted(map(tuple, streams.read_windows(spark, sink, input_ended=True).collect())))
+    assert found[0] == found[1] and len(found[0]) == 5
