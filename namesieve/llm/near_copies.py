@@ -201,7 +201,7 @@ def near_copy_classes(
 
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
-    sets = stored(shingle_sets(texts.join(members, "id").dropDuplicates(["id"]), words), "shingles")
+    sets = stored(shingle_sets(texts.join(members.hint("merge"), "id").dropDuplicates(["id"]), words), "shingles")
     links = stored(similar_pairs(pairs, sets, similarity), "links")
     classes = components(links)
 
