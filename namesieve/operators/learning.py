@@ -10,6 +10,7 @@ the objective unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
@@ -194,6 +195,29 @@ def learned_invalid_name_scores(
     every distinct entry, reviewed or not. Applying the model is a narrow
     projection inside the JVM.
     """
+    return _invalid_probabilities(entries, reviews, distinct_entries(entries.select("entry_id", "name")), reg, rules)
+
+
+def holdout_invalid_name_scores(
+    entries: DataFrame, reviews: DataFrame, cutoff: dt.datetime, reg: float = 1e-4, rules: ScoreRules = DEFAULT_RULES
+) -> DataFrame:
+    """The learned probability beside the verdict of each later review, to measure it out of sample.
+
+    The model learns from the reviews before ``cutoff``. Later reviews are held out,
+    but for those of entries it has learned from. Reviews of unknown entries are left out.
+    """
+    learned = reviews.where(F.col("reviewed_at") < F.lit(cutoff))
+    later = reviews.where(F.col("reviewed_at") >= F.lit(cutoff))
+    held_out = later.join(learned.select("entry_id").distinct(), "entry_id", "left_anti")
+    names = distinct_entries(entries.select("entry_id", "name")).join(held_out, "entry_id", "left_semi")
+    scores = _invalid_probabilities(entries, learned, names, reg, rules)
+    return held_out.join(scores, "entry_id").select("review_id", "entry_id", "is_invalid", "invalid_probability")
+
+
+def _invalid_probabilities(
+    entries: DataFrame, reviews: DataFrame, names: DataFrame, reg: float, rules: ScoreRules
+) -> DataFrame:
+    """(entry_id, invalid_probability) of ``names`` (entry_id, name) by a model of ``reviews``."""
     indicators = name_indicators(rules)
     inputs = list(indicators)
     reviewed = name_features(reviewed_entries(entries, reviews))
@@ -201,8 +225,7 @@ def learned_invalid_name_scores(
         *[c.alias(n) for n, c in indicators.items()], F.col("is_invalid").cast("double").alias("label")
     )
     model = _fit_weighted(_patterns(rows, inputs), inputs, reg, tol=1e-6)
-    unique = name_features(distinct_entries(entries.select("entry_id", "name")))
-    scored_inputs = unique.select("entry_id", *[c.alias(n) for n, c in indicators.items()])
+    scored_inputs = name_features(names).select("entry_id", *[c.alias(n) for n, c in indicators.items()])
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(scored_inputs)
     predicted = model.transform(assembled)
     return predicted.select(

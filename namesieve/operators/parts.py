@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.functions import parts as P
@@ -109,14 +109,20 @@ def _bounds(featured: DataFrame, lengths: Sequence[str], k: float):
     ).scalar()
 
 
-def length_outliers(df: DataFrame, k: float = 2.0, columns: Mapping[str, str] = PART_COLUMNS) -> DataFrame:
+def length_outliers(
+    df: DataFrame,
+    k: float = 2.0,
+    columns: Mapping[str, str] = PART_COLUMNS,
+    bounds: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Distinct (first, last, first_length, last_length) of records above a bound.
 
     Upper tail only, strictly greater, middle names not tested; a NULL bound
-    or length never qualifies.
+    or length never qualifies. Known ``bounds`` of first_length and last_length
+    save the scan that finds them.
     """
     featured = part_features(df, columns)
-    bounds = _bounds(featured, ("first_length", "last_length"), k)
+    bounds = bounds or _bounds(featured, ("first_length", "last_length"), k)
     outliers = featured.where(
         F.coalesce(F.col("first_length") > bounds["first_length"], F.lit(False))
         | F.coalesce(F.col("last_length") > bounds["last_length"], F.lit(False))
@@ -142,7 +148,7 @@ def configurable_length_outliers(
     return featured.where(test).select(key, *cols, "first_length", "middle_length", "last_length")
 
 
-def _middle_pattern_aggregates(columns: Mapping[str, str]):
+def middle_pattern_aggregates(columns: Mapping[str, str]) -> list[Column]:
     middle = F.col(columns["middle"])
     return [
         F.count_if(F.col("is_middle_initial")).alias("middle_initial"),
@@ -153,8 +159,12 @@ def _middle_pattern_aggregates(columns: Mapping[str, str]):
 
 def middle_name_patterns(df: DataFrame, columns: Mapping[str, str] = PART_COLUMNS) -> DataFrame:
     """Always three rows: initials, other non-NULL middle names, and NULLs."""
-    wide = part_features(df, columns).agg(*_middle_pattern_aggregates(columns))
-    return wide.selectExpr(
+    return middle_pattern_rows(part_features(df, columns).agg(*middle_pattern_aggregates(columns)))
+
+
+def middle_pattern_rows(totals: DataFrame) -> DataFrame:
+    """One row of middle-name counts as one row per pattern."""
+    return totals.selectExpr(
         "stack(3, 'Middle Initial', middle_initial, 'Full Middle Name', full_middle, "
         "'Missing Middle Name', missing_middle) AS (pattern, count)"
     )
@@ -178,7 +188,11 @@ def length_density(values: DataFrame, column: str, points: int = 200) -> DataFra
     of distinct lengths, and only the counts are expanded over the grid, so
     the work after the scan is points x distinct lengths.
     """
-    counts = value_counts(values, column, "l").withColumnRenamed("count", "c")
+    return density_of_counts(value_counts(values, column, "l").withColumnRenamed("count", "c"), points)
+
+
+def density_of_counts(counts: DataFrame, points: int = 200) -> DataFrame:
+    """``length_density`` from rows (l, c): each length and how often it occurs."""
     whole = Window.partitionBy()
     c, l = F.col("c").cast("double"), F.col("l").cast("double")
     stats = counts.select(
@@ -222,7 +236,7 @@ def parts_profile_by_group(df: DataFrame, group: str = "source_id", columns: Map
         F.stddev_samp("first_length").alias("stddev_first_length"),
         F.avg("last_length").alias("avg_last_length"),
         F.stddev_samp("last_length").alias("stddev_last_length"),
-        *_middle_pattern_aggregates(columns),
+        *middle_pattern_aggregates(columns),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from namesieve.operators.entries import quarantined_entries, valid_entries, validate_entries
 from namesieve.sources.sinks import read_back, write_parquet
-from namesieve.sources.tables import NAME_ENTRIES_SCHEMA, NAME_SOURCES_SCHEMA, read_parquet
+from namesieve.sources.tables import NAME_ENTRIES_SCHEMA, NAME_SOURCES_SCHEMA, check_every_file, read_parquet
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -43,6 +43,7 @@ def run_validated_load(
     spark: SparkSession, entries_path: str, sources_path: str, paths: LoadPaths
 ) -> tuple[DataFrame, DataFrame]:
     """Load, validate and write; returns the clean and quarantine tables as read back."""
+    check_every_file(spark, entries_path, NAME_ENTRIES_SCHEMA)
     entries = read_parquet(spark, entries_path, NAME_ENTRIES_SCHEMA)
     sources = read_parquet(spark, sources_path, NAME_SOURCES_SCHEMA)
     validated = validate_entries(entries, sources)

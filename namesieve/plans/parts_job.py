@@ -2,8 +2,9 @@
 
 Writes the outlier pairs, the records with spaces, the middle-name pattern
 counts, the first-length histogram and its density curve, then returns one
-row per metric. Statistics, pattern counts and the space count come from one
-aggregate; the outlier-pair count is read from the written outlier table.
+row per metric. The person table is read four times: once for all statistics and
+counts, then for the outliers, the records with spaces and the histogram. The
+density follows from the written histogram.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from namesieve.operators.corrections import CORRECTED_PERSONS_SQL
 from namesieve.operators.parts import (
     PART_COLUMNS,
-    parts_profile_metrics_sql,
-    first_length_density,
+    density_of_counts,
     first_length_histogram,
     length_outliers,
-    middle_name_patterns,
+    middle_pattern_aggregates,
+    middle_pattern_rows,
     names_with_spaces,
     part_features,
+    parts_profile_metrics_sql,
 )
 from namesieve.sources.sinks import write_parquet
 
@@ -68,32 +70,33 @@ def run_parts_job(
 ) -> DataFrame:
     """Run the name-parts profile end to end and return (metric, value) rows."""
     spark = persons.sparkSession
-    write_parquet(length_outliers(persons, k, columns), paths.length_outliers)
-    write_parquet(names_with_spaces(persons, key, columns), paths.names_with_spaces)
-    write_parquet(middle_name_patterns(persons, columns), paths.middle_name_patterns)
-    write_parquet(first_length_histogram(persons, columns), paths.first_length_histogram)
-    write_parquet(first_length_density(persons, columns=columns), paths.first_length_density)
-
-    middle = F.col(columns["middle"])
-    stats = part_features(persons, columns).agg(
-        F.avg("first_length").alias("avg_first_length"),
-        F.stddev_samp("first_length").alias("stddev_first_length"),
-        F.avg("last_length").alias("avg_last_length"),
-        F.stddev_samp("last_length").alias("stddev_last_length"),
+    averages = {f"avg_{part}_length": F.avg(f"{part}_length") for part in ("first", "last")}
+    deviations = {f"stddev_{part}_length": F.stddev_samp(f"{part}_length") for part in ("first", "last")}
+    bounds = {
+        f"{part}_bound": averages[f"avg_{part}_length"] + F.lit(float(k)) * deviations[f"stddev_{part}_length"]
+        for part in ("first", "last")
+    }
+    summed = part_features(persons, columns).agg(
+        *[value.alias(name) for name, value in (averages | deviations | bounds).items()],
         F.count_if(F.col("has_space")).alias("space_records"),
-        F.count_if(F.col("is_middle_initial")).alias("middle_initial"),
-        F.count_if(middle.isNotNull() & ~F.col("is_middle_initial")).alias("full_middle_name"),
-        F.count_if(middle.isNull()).alias("missing_middle_name"),
+        *middle_pattern_aggregates(columns),
         F.count(F.lit(1)).alias("records"),
     )
+    (row,) = summed.collect()
+    totals = spark.createDataFrame([row], summed.schema)
+    found = {f"{part}_length": F.lit(row[f"{part}_bound"]).cast("double") for part in ("first", "last")}
+
+    write_parquet(length_outliers(persons, k, columns, found), paths.length_outliers)
+    write_parquet(names_with_spaces(persons, key, columns), paths.names_with_spaces)
+    write_parquet(middle_pattern_rows(totals), paths.middle_name_patterns)
+    write_parquet(first_length_histogram(persons, columns), paths.first_length_histogram)
+    lengths = spark.read.parquet(paths.first_length_histogram).where("count > 0")
+    density = density_of_counts(lengths.select(F.col("length").alias("l"), F.col("count").alias("c")))
+    write_parquet(density, paths.first_length_density)
+
     pairs = spark.read.parquet(paths.length_outliers).agg(F.count(F.lit(1))).scalar()
-    k_lit = F.lit(float(k))
-    wide = stats.select(
-        "*",
-        pairs.alias("outlier_pairs"),
-        (F.col("avg_first_length") + k_lit * F.col("stddev_first_length")).alias("first_bound"),
-        (F.col("avg_last_length") + k_lit * F.col("stddev_last_length")).alias("last_bound"),
-    )
+    wide = totals.withColumnsRenamed({"full_middle": "full_middle_name", "missing_middle": "missing_middle_name"})
+    wide = wide.withColumn("outlier_pairs", pairs)
     entries = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in METRICS)
     return wide.selectExpr(f"stack({len(METRICS)}, {entries}) AS (metric, value)")
 

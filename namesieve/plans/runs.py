@@ -9,6 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from namesieve.functions.scoring import ScoreRules
 from namesieve.operators import (
     corrections,
+    drift,
     entries as E,
     examples,
     features,
@@ -33,6 +35,7 @@ from namesieve.operators.entries import utc_date
 from namesieve.plans.anomaly_job import AnomalyJobPaths, run_anomaly_job
 from namesieve.plans.load_job import LoadPaths, run_validated_load
 from namesieve.plans.parts_job import PartsJobPaths, run_parts_job
+from namesieve.plans.triage_job import TriagePaths, run_triage
 from namesieve.sources import sinks
 from namesieve.sources.tables import read_catalog_table, read_table, table_path
 from namesieve.sources.workspace import new_run_dir
@@ -436,6 +439,29 @@ def locale_script_mismatch(spark, tables_dir):
     return misfits.locale_script_mismatch(_entries(spark, tables_dir))
 
 
+def source_quality_drift(spark, tables_dir):
+    """Per source and load week, name problems that became more or less common."""
+    return drift.source_quality_drift(_entries(spark, tables_dir))
+
+
+def entry_triage(spark, tables_dir):
+    """Write every entry's status and the reviewers' worklist; returns the entries."""
+    paths = TriagePaths.under(new_run_dir(spark, "entry_triage"))
+    return run_triage(_entries(spark, tables_dir), read_table(spark, tables_dir, "name_reviews"), paths)
+
+
+def holdout_invalid_name_scores(spark, tables_dir, cutoff=dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)):
+    """Learned invalid-name probabilities beside the verdicts of reviews from ``cutoff`` on."""
+    reviews = read_table(spark, tables_dir, "name_reviews")
+    return learning.holdout_invalid_name_scores(_entries(spark, tables_dir), reviews, cutoff)
+
+
+def person_name_history(spark, tables_dir):
+    """Which name each person record had from when to when."""
+    changes = read_table(spark, tables_dir, "name_corrections")
+    return corrections.person_name_history(_persons(spark, tables_dir), changes)
+
+
 def _merged_persons(spark, tables_dir):
     folder = new_run_dir(spark, "person_corrections_merge")
     changes = read_table(spark, tables_dir, "name_corrections")

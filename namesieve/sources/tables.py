@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +116,28 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType, at_once: int = 16) -> None:
+    """Raise SchemaMismatch, naming the files, if any file of a data set differs from ``declared``.
+
+    A data set's own schema is that of one file, and merged schemas hide a missing
+    column. So each footer is read by a task of its own, ``at_once`` at a time;
+    no rows are read.
+    """
+
+    def difference(file: str) -> str | None:
+        try:
+            check_schema(spark.read.parquet(file).schema, declared)
+        except SchemaMismatch as error:
+            return f"{file}: {error}"
+        return None
+
+    files = [unquote(file) for file in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(at_once) as pool:
+        differences = [d for d in pool.map(difference, files) if d]
+    if differences:
+        raise SchemaMismatch("\n".join(differences))
+
+
 def read_table(spark: SparkSession, tables_dir: str, table: str, strict: bool = True) -> DataFrame:
     """Read one of the five name tables from ``tables_dir`` with its declared schema."""
     schema = SCHEMAS.get(table) if strict else None

@@ -14,7 +14,14 @@ from pyspark.sql import types as T
 from namesieve.operators import corrections, features, scoring
 from namesieve.plans.load_job import LoadPaths, run_validated_load
 from namesieve.sources import sinks
-from namesieve.sources.tables import NAME_ENTRIES_SCHEMA, SchemaMismatch, read_catalog_table, read_parquet, rows
+from namesieve.sources.tables import (
+    NAME_ENTRIES_SCHEMA,
+    SchemaMismatch,
+    check_every_file,
+    read_catalog_table,
+    read_parquet,
+    rows,
+)
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -122,6 +129,18 @@ def test_validated_load_rejects_a_changed_schema(spark, folder):
         read_parquet(spark, bad, NAME_ENTRIES_SCHEMA)
 
 
+def test_every_file_must_have_the_declared_schema(spark, folder):
+    path = os.path.join(folder, "mixed entries")
+    full = entry_rows(spark, [(1, 1, "a", T0, T0)])
+    full.coalesce(1).write.parquet(path)
+    check_every_file(spark, path, NAME_ENTRIES_SCHEMA)
+    good = set(os.listdir(path))
+    full.drop("source_id").coalesce(1).write.mode("append").parquet(path)
+    (bad,) = [f for f in set(os.listdir(path)) - good if f.endswith(".parquet") and not f.startswith(".")]
+    with pytest.raises(SchemaMismatch, match=bad):
+        check_every_file(spark, path, NAME_ENTRIES_SCHEMA)
+
+
 def test_validated_load_reasons(spark, folder):
     later = T0 + dt.timedelta(hours=1)
     data = [(1, 1, "a", T0, later), (1, 1, "a", T0, later), (2, None, "b", later, T0), (3, 999, "c", later, T0),
