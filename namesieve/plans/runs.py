@@ -20,6 +20,7 @@ from namesieve.functions.scoring import ScoreRules
 from namesieve.operators import (
     corrections,
     drift,
+    duplicates,
     entries as E,
     examples,
     features,
@@ -30,6 +31,7 @@ from namesieve.operators import (
     prevalence,
     reviews as R,
     scoring,
+    spelling,
 )
 from namesieve.operators.entries import utc_date
 from namesieve.plans.anomaly_job import AnomalyJobPaths, run_anomaly_job
@@ -462,6 +464,16 @@ def person_name_history(spark, tables_dir):
     return corrections.person_name_history(_persons(spark, tables_dir), changes)
 
 
+def surname_spelling_suggestions(spark, tables_dir):
+    """Rare surnames that are probably misspellings of a much commoner one."""
+    return spelling.surname_spelling_suggestions(_persons(spark, tables_dir))
+
+
+def duplicate_person_records(spark, tables_dir):
+    """Person records that probably describe the same person, in groups."""
+    return duplicates.duplicate_person_records(_persons(spark, tables_dir))
+
+
 def _merged_persons(spark, tables_dir):
     folder = new_run_dir(spark, "person_corrections_merge")
     changes = read_table(spark, tables_dir, "name_corrections")
