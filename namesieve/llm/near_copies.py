@@ -167,6 +167,45 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def compared_throughout(
+    groups: DataFrame, classes: DataFrame, compared: DataFrame, sets: DataFrame, similarity: float, growth: int = 4
+) -> DataFrame:
+    """``classes`` (id, class_id) joined by the links between any two members of a group.
+
+    ``groups`` has (id, band, n), n being the group's size, and ``compared`` the pairs that are
+    known already. In every round some members of each group are centres and meet all members
+    of other classes that have not been centres; each round has ``growth`` times as many
+    centres as the one before. A group is done when its remaining members are of one class or
+    have all been centres, so every pair is compared or was found to be in one class.
+    """
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 31)) / F.lit(float(1 << 31))
+    turns = groups.groupBy("id").agg(F.max("n").alias("most")).select("id", (draw * F.col("most")).alias("turn"))
+    groups = groups.select("id", "band").join(turns, "id")
+    centres_until = growth
+    while True:
+        placed = groups.join(classes, "id")
+        mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        groups = stored(placed.join(mixed.where("low != high").select("band"), "band"), "groups")
+        if groups.isEmpty():
+            return classes
+        centres = groups.where(F.col("turn") < centres_until).select(
+            "band", F.col("id").alias("centre"), F.col("turn").alias("centre_turn"), F.col("class_id").alias("centre_class")
+        )
+        later = F.struct("turn", "id") > F.struct(F.col("centre_turn").alias("turn"), F.col("centre").alias("id"))
+        pairs = groups.join(centres, (groups["band"] == centres["band"]) & (F.col("class_id") != F.col("centre_class")) & later)
+        pairs = pairs.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
+        links = stored(similar_pairs(pairs.join(compared, ["a", "b"], "left_anti"), sets, similarity), "links")
+        if not links.isEmpty():
+            for end in ("a", "b"):
+                links = links.join(classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
+            joined = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+            joined = joined.select(F.col("id").alias("class_id"), F.col("class_id").alias("joined"))
+            classes = classes.join(joined, "class_id", "left").select("id", F.coalesce("joined", "class_id").alias("class_id"))
+            classes = stored(classes, "labels")
+        groups = groups.where(F.col("turn") >= centres_until).drop("class_id")
+        centres_until *= growth
+
+
 def near_copy_classes(
     documents: DataFrame,
     similarity: float = 0.8,
@@ -185,17 +224,17 @@ def near_copy_classes(
     the end. A text shorter than a shingle is one shingle; NULL texts and texts
     without words are in classes of their own. Rows that repeat an id share its class.
 
-    Within a band's group, members are paired with one centre each, never with
-    one another, so the pairs grow with the members. A second pass takes other
-    centres and only looks at pairs whose classes still differ. No group, link
-    or class is gathered in one task or on the driver.
+    Within a band's group, members are first paired with one centre, which joins
+    the groups that are copies of one text. Groups that still hold several classes
+    are then compared throughout, so that no link is missed where many documents
+    share passages. No group, link or class is gathered in one task or on the driver.
     """
     found = stored(sketches(documents, id_column, text, words, bands, rows), "sketches")
     copies = found.where("copy_key is not null").groupBy("copy_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = stored(copies, "copies")
     firsts = found.join(copies.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    groups = firsts.select("id", F.explode("bands").alias("band"))
-    by_id = groups.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = firsts.select("id", F.posexplode("bands").alias("nth", "band"))
+    by_id = groups.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = stored(groups.join(by_id, "band"), "groups")
     pairs = stored(groups.where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs")
 
@@ -203,18 +242,10 @@ def near_copy_classes(
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
     sets = stored(shingle_sets(texts.join(members.hint("merge"), "id").dropDuplicates(["id"]), words), "shingles")
     links = stored(similar_pairs(pairs, sets, similarity), "links")
-    classes = components(links)
-
-    turned = F.struct(F.xxhash64("id", "band").alias("turn"), F.col("id").alias("a"))
-    other = groups.groupBy("band").agg(F.min(turned).alias("centre")).select("band", "centre.a")
-    more = groups.drop("a").join(other, "band").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-    more = more.where("a != b").distinct().join(pairs, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        label = classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}"))
-        more = more.join(label, end, "left").withColumn(f"class_{end}", F.coalesce(f"class_{end}", end))
-    more = stored(similar_pairs(more.where("class_a != class_b").select("a", "b"), sets, similarity), "links")
-    if not more.isEmpty():
-        classes = components(links.union(more))
+    linked = members.join(components(links), "id", "left")
+    classes = stored(linked.select("id", F.coalesce("class_id", "id").alias("class_id")), "labels")
+    # A pair that shares two neighbouring bands shares each of them, so the single bands hold every pair.
+    classes = compared_throughout(groups.where(F.col("nth") < bands), classes, pairs, sets, similarity)
 
     moved = copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
     moved = moved.where("n > 1 or class_id is not null").select("copy_key", F.coalesce("class_id", "first").alias("class_id"))

@@ -74,6 +74,15 @@ def test_classes_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_near_copies_among_documents_of_shared_passages(spark):
+    draw = random.Random(5)
+    clauses = [prose(100 + i, 12, 5000) for i in range(40)]
+    texts = [" ".join(clauses[k] for k in sorted(draw.sample(range(40), 30))) for _ in range(1000)]
+    texts += [changed(t, 6, k) for k, t in enumerate(texts[-100:])]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()}
+    assert [k for k in range(1000, 1100) if found[k] != found[k - 100]] == []
+
+
 def test_documents_that_stay_keep_their_columns(spark):
     text = prose(1, 100)
     docs = documents(spark, [text, changed(text, 1, 1), prose(2, 100), None])
