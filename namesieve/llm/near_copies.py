@@ -1,11 +1,11 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A document is its set of word shingles, weighted by how often they occur. Each
-shingle sends arrivals of a Poisson process whose rate is its weight; every
-arrival falls on one register, and a register keeps the shingle that came
-first. The share of registers on which two documents agree estimates their
-probability Jaccard similarity. Shingles stop sending as soon as no register
-can still change.
+A document is its set of word shingles, however often each occurs. Each
+shingle sends arrivals of a Poisson process whose rate is its weight, which is
+1 for all; every arrival falls on one register, and a register keeps the
+shingle that came first. The share of registers on which two documents agree
+then estimates the Jaccard similarity of their sets, which is also what is
+verified. Shingles stop sending as soon as no register can still change.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def sketches(
             for at in range(0, whole.num_rows, batch):
                 part = whole.slice(at, batch)
                 texts = part["text"]
-                document, shingle, count = shingles(texts, words)
-                tags = signatures(document, shingle, 1 + np.log(count), len(texts), registers)
+                document, shingle, _ = shingles(texts, words)
+                tags = signatures(document, shingle, np.ones(len(shingle)), len(texts), registers)
                 narrow = np.full((len(texts), bands), np.uint64(0))
                 for k in range(rows):
                     narrow = mix(narrow * BASE + tags[:, k::rows].astype(np.uint64) + np.uint64(1))

@@ -83,6 +83,14 @@ def test_near_copies_among_documents_of_shared_passages(spark):
     assert [k for k in range(1000, 1100) if found[k] != found[k - 100]] == []
 
 
+def test_repeated_passages_do_not_hide_near_copies(spark):
+    texts = [prose(i, 60, 100_000) for i in range(150)]
+    passages = [" ".join(t.split()[:30]) for t in texts]
+    texts += [" ".join([p] * 300 + [t]) for p, t in zip(passages, texts)]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()}
+    assert [k for k in range(150) if found[k + 150] != k] == []
+
+
 def test_documents_that_stay_keep_their_columns(spark):
     text = prose(1, 100)
     docs = documents(spark, [text, changed(text, 1, 1), prose(2, 100), None])
