@@ -20,14 +20,17 @@ class WordEncoder:
     """Encodes texts to the ids that ``tokenizers`` gives for the same vocabulary file.
 
     The ids come as little-endian bytes, four to an id, or two with ``wide``
-    off. The first ``cached_words`` different words are remembered.
+    off. The first ``cached_words`` different words are remembered. With
+    ``special`` off, a special token's spelling in a text is ordinary text, so the
+    ids never include the special token itself.
     """
 
-    def __init__(self, path: str, wide: bool = True, cached_words: int = 400_000):
+    def __init__(self, path: str, wide: bool = True, cached_words: int = 400_000, special: bool = True):
         import tiktoken
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = not special
         self.typecode = "I" if wide else "H"
         added = {t.content: i for i, t in self.whole.get_added_tokens_decoder().items()}
         letters = _byte_letters()
@@ -37,7 +40,7 @@ class WordEncoder:
             if token not in added
         }
         self.words = tiktoken.Encoding("words", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
-        self.special = re.compile("|".join(map(re.escape, added))) if added else None
+        self.special = re.compile("|".join(map(re.escape, added))) if added and special else None
         self.limit = cached_words
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
@@ -71,11 +74,11 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str, wide: bool = True) -> WordEncoder:
-    """One encoder per process, vocabulary and width."""
+def word_encoder(path: str, wide: bool = True, special: bool = True) -> WordEncoder:
+    """One encoder per process, vocabulary, width and use of special tokens."""
     if not Path(path).is_file():
         raise FileNotFoundError(f"no tokenizer file at {path}")
-    return WordEncoder(path, wide)
+    return WordEncoder(path, wide, special=special)
 
 
 def _byte_letters() -> dict[str, int]:
