@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Markup: a comment, or a tag with its slash, name and attributes. A quoted value with a < in it may have
-#: 200 characters, which keeps the search linear on pages with unclosed quotes.
-QUOTED = r""""[^"<]*"|'[^'<]*'|"[^"]{0,200}"|'[^']{0,200}'"""
+#: Markup: a comment, or a tag with its slash, name and attributes. Without attributes matched, a quoted value
+#: has a < in it or the quotes are broken, and the tag's end is searched for by ``_tag_end``.
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:{QUOTED}|[^'"<>])*+|[^<>]*)>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)(?:((?:"[^"<]*"|'[^'<]*'|[^'"<>])*+)>)?""", re.S
 )
+VALUE_OR_END = re.compile(r"""=\s*(["'])|[<>]""")
+TO_END = re.compile(r"[^<>]*>")
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "xmp")}
 
 #: Tags within a line of text; every other tag starts a new line.
@@ -56,7 +57,7 @@ def main_text(page: str | None) -> str:
     """The article of a page: one line per block, character references decoded, white space as single spaces.
 
     A page that is NULL, empty or without an article gives the empty text.
-    Where a page marks its article, text elsewhere counts as no text.
+    Where a page marks its article, text elsewhere counts as no text, and links inside count in full.
     """
     tags = _tags(page or "")
     ends = _ends(tags)
@@ -66,7 +67,7 @@ def main_text(page: str | None) -> str:
         if name in ("article", "main") and not closing and not _words(attributes) & BESIDE
     ]
     lines = _lines(page or "", tags, ends, articles)
-    marked = [(text, length if inside else 0) for text, length, inside in lines]
+    marked = [(text, len(text) if inside else 0) for text, _, inside in lines]
     if any(length for _, length in marked):
         found = _between_surge_and_dive(marked, surge=1)
     else:
@@ -98,15 +99,44 @@ def _between_surge_and_dive(lines: list[tuple[str, int]], surge: int) -> list[st
 def _tags(page: str) -> list[tuple[int, int, bool, str, str]]:
     """(start, end, closing, name, attributes) of all markup; comments and scripts have no name."""
     tags, at = [], 0
+    quotes: set[int] = set()
     while found := MARKUP.search(page, at):
         name, at = (found[2] or "").lower(), found.end()
+        attributes = found[3] or ""
+        if name and found[3] is None:
+            end = _tag_end(page, at, quotes)
+            if end is None:
+                continue
+            attributes, at = page[at : end - 1], end
         if name in RAW and not found[1]:
             end = RAW[name].search(page, at)
             name, at = "", end.end() if end else len(page)
-        tags.append((found.start(), at, bool(found[1]), name, found[3] or ""))
+        tags.append((found.start(), at, bool(found[1]), name, attributes))
     return tags
 
 
+def _tag_end(page: str, start: int, quotes: set[int]) -> int | None:
+    """The end of a tag whose attributes begin at ``start``; None if it isn't a tag.
+
+    Quoted values are read to their closing quote, however long. ``quotes`` keeps the
+    opening quotes read so far: none is read twice, so a page takes linear time.
+    """
+    at = start
+    while found := VALUE_OR_END.search(page, at):
+        if not found[1]:
+            if found[0] == ">":
+                return found.end()
+            break
+        if found.end() in quotes:
+            break
+        quotes.add(found.end())
+        at = page.find(found[1], found.end()) + 1
+        if not at:
+            break
+    plain = TO_END.match(page, start)
+    return plain.end() if plain else None
+
+
 def _ends(tags: list) -> dict[int, int]:
     """For each opening tag that is closed, the index of its closing tag."""
     ends: dict[int, int] = {}

@@ -51,3 +51,14 @@ def test_column_over_a_table(spark):
     found = rows.select("page_id", page_text("html").alias("text")).collect()
     assert {r.page_id: r.text for r in found} == {i: text for i, (_, text) in enumerate(PAGES)}
     assert rows.limit(0).select(page_text("html")).count() == 0
+
+
+def test_linked_blocks_of_a_marked_article_stay():
+    links = "".join(f"<li><a href=r{i}>Reference {i}</a></li>" for i in range(5))
+    page = f"<article><h1><a href=x>Title</a></h1><p>Text</p><ul>{links}</ul></article>"
+    assert main_text(page).split("\n") == ["Title", "Text", *[f"Reference {i}" for i in range(5)]]
+
+
+def test_long_quoted_attributes_are_markup():
+    value = "<b>shown on hover</b> " * 50
+    assert main_text(f"<article><p data-note=\"{value}\">Text</p><p title='{value}'>More</p></article>") == "Text\nMore"
