@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.llm import exact_copies, language_model, mixing, near_copies, nearest, packing, page_text, personal_data, templates
+from namesieve.llm import (
+    boundaries,
+    exact_copies,
+    language_model,
+    languages,
+    mixing,
+    near_copies,
+    nearest,
+    packing,
+    page_text,
+    personal_data,
+    templates,
+)
 from namesieve.llm.shared import stored
 
 
@@ -83,3 +95,23 @@ def unrepeated_lines(spark, tables_dir):
     """Every document without the lines that many documents share."""
     found = templates.without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "text", "n_lines", "n_dropped")
+
+
+def fill_in_middle_digests(spark, tables_dir):
+    """Where every document is cut as a fill-in-the-middle example, with digests of the example and the text restored from it."""
+    examples = boundaries.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"), columns=("doc_id",))
+    digests = [
+        F.sha2(column.cast("binary"), 256).alias(name)
+        for name, column in (("output_sha256", F.col("output")), ("restored_sha256", boundaries.restored("output", "form")))
+    ]
+    return examples.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_languages(spark, tables_dir):
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = documents.where(~held_out).select("text", F.col("lang").alias("language"))
+    model = languages.trained(labelled, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    found = languages.with_language(documents.select("doc_id", "text"), model, columns=("doc_id",))
+    return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -28,6 +31,31 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``most`` bytes of ``text``; a longer text is a part of its own."""
+    ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
+def span_bytes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all spans in a row, and where each span begins and the last ends."""
+    offsets = np.concatenate([[0], np.cumsum(last - first)])
+    return data[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], last - first)], offsets
+
+
+def span_array(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The spans as an Arrow array of byte strings."""
+    found, offsets = span_bytes(data, first, last)
+    return pa.Array.from_buffers(
+        pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(found))]
+    )
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word between ASCII white space, and each text's number of words."""
     inside = np.concatenate([[False], ~_SPACES[data], [False]])
@@ -38,17 +66,26 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return first, last, np.diff(np.searchsorted(first, offsets))
 
 
-def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes.
+class SpanHashes:
+    """A 64-bit hash of any span of some bytes.
 
-    All bytes are handled at once: a span's hash is the difference of two running
+    A span's hash is the difference of two running
     sums of byte * base^position, divided by the base's power at its start, so it
     doesn't depend on where the span is.
     """
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    hashes = (sums[last] - sums[first]) * _powers(_INVERSE, len(data) + 1)[first]
-    return mix(hashes + (last - first).astype(np.uint64))
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=self.sums[1:])
+        self.inverse = _powers(_INVERSE, len(data) + 1)
+
+    def of(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mix((self.sums[last] - self.sums[first]) * self.inverse[first] + (last - first).astype(np.uint64))
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same wherever the span is."""
+    return SpanHashes(data).of(first, last)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
