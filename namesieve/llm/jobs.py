@@ -22,6 +22,7 @@ from namesieve.llm import (
     packing,
     page_text,
     personal_data,
+    phrases,
     templates,
 )
 from namesieve.llm.shared import stored
@@ -115,3 +116,8 @@ def document_languages(spark, tables_dir):
     model = languages.trained(labelled, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     found = languages.with_language(documents.select("doc_id", "text"), model, columns=("doc_id",))
     return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out)
+
+
+def phrase_collocations(spark, tables_dir):
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents")).withColumnRenamed("language", "lang")

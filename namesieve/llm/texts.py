@@ -10,8 +10,16 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
+
+
+def byte_set(members: bytes) -> np.ndarray:
+    """A table of all bytes that is true for ``members``."""
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
+
+SPACES = byte_set(b"\t\n\v\f\r ")
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -56,9 +64,11 @@ def span_array(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Arra
     )
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word between ASCII white space, and each text's number of words."""
-    inside = np.concatenate([[False], ~_SPACES[data], [False]])
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word between ASCII white space or other ``spaces``, and each text's number of words."""
+    inside = np.concatenate([[False], ~spaces[data], [False]])
     cut = np.zeros(len(data) + 1, bool)  # a text's first word starts anew after the text before
     cut[offsets] = True
     first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
