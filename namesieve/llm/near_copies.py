@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.shared import stored
-from namesieve.llm.texts import BASE, mix, word_hashes
+from namesieve.llm.texts import BASE, mix, slices, text_bytes, word_hashes
+
+#: Shingles are counted in so many cells, whatever the size of the corpus.
+RARITY_CELLS = 1 << 20
+
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: the text's position, the shingle's hash and its count.
@@ -167,43 +171,91 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def compared_throughout(
-    groups: DataFrame, classes: DataFrame, compared: DataFrame, sets: DataFrame, similarity: float, growth: int = 4
-) -> DataFrame:
-    """``classes`` (id, class_id) joined by the links between any two members of a group.
+def _concatenated(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all sets in a row, and each set's size."""
+    data, offsets = text_bytes(sets)
+    return np.frombuffer(data.tobytes(), np.uint64), np.diff(offsets) // 8
+
+
+def rarity(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each of ``RARITY_CELLS`` cells; a shingle's cell is given by its hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_CELLS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "shingles"):
+                cells, n = np.unique(_concatenated(part["shingles"])[0] % np.uint64(RARITY_CELLS), return_counts=True)
+                total[cells.astype(np.int64)] += n
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    found, total = counted.toArrow(), np.zeros(RARITY_CELLS, np.int64)
+    total[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles of each set, in one order for all sets that begins with rare ones.
 
-    ``groups`` has (id, band, n), n being the group's size, and ``compared`` the pairs that are
-    known already. In every round some members of each group are centres and meet all members
-    of other classes that have not been centres; each round has ``growth`` times as many
-    centres as the one before. A group is done when its remaining members are of one class or
-    have all been centres, so every pair is compared or was found to be in one class.
+    Of two sets that are similar enough, the smaller one has a shingle marked ``brief`` that is among
+    those of the larger one. Returns the sets' other columns with size, shingle, place and brief. Shingles
+    that no other set has are left out, but keep their place.
     """
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 31)) / F.lit(float(1 << 31))
-    turns = groups.groupBy("id").agg(F.max("n").alias("most")).select("id", (draw * F.col("most")).alias("turn"))
-    groups = groups.select("id", "band").join(turns, "id")
-    centres_until = growth
-    while True:
-        placed = groups.join(classes, "id")
-        mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        groups = stored(placed.join(mixed.where("low != high").select("band"), "band"), "groups")
-        if groups.isEmpty():
-            return classes
-        centres = groups.where(F.col("turn") < centres_until).select(
-            "band", F.col("id").alias("centre"), F.col("turn").alias("centre_turn"), F.col("class_id").alias("centre_class")
-        )
-        later = F.struct("turn", "id") > F.struct(F.col("centre_turn").alias("turn"), F.col("centre").alias("id"))
-        pairs = groups.join(centres, (groups["band"] == centres["band"]) & (F.col("class_id") != F.col("centre_class")) & later)
-        pairs = pairs.select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct()
-        links = stored(similar_pairs(pairs.join(compared, ["a", "b"], "left_anti"), sets, similarity), "links")
-        if not links.isEmpty():
-            for end in ("a", "b"):
-                links = links.join(classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
-            joined = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-            joined = joined.select(F.col("id").alias("class_id"), F.col("class_id").alias("joined"))
-            classes = classes.join(joined, "class_id", "left").select("id", F.coalesce("joined", "class_id").alias("class_id"))
-            classes = stored(classes, "labels")
-        groups = groups.where(F.col("turn") >= centres_until).drop("class_id")
-        centres_until *= growth
+    cells = sets.sparkSession.sparkContext.broadcast(rarity(sets))
+    others = [f for f in sets.schema.fields if f.name != "shingles"]
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "shingles"):
+                shingle, sizes = _concatenated(part["shingles"])
+                row = np.repeat(np.arange(part.num_rows), sizes)
+                n = cells.value[(shingle % np.uint64(RARITY_CELLS)).astype(np.int64)]
+                order = np.lexsort((shingle, n, row))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                least, least_brief = (np.ceil(sizes * share - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+                at = np.flatnonzero((place <= (sizes - least)[row]) & (n[order] > 1))
+                row, place = row[at], place[at]
+                brief = place <= (sizes - least_brief)[row]
+                own = [part[f.name].take(pa.array(row)) for f in others]
+                new = [sizes[row], shingle[order][at].view(np.int64), place, brief]
+                yield pa.RecordBatch.from_arrays(
+                    own + [pa.array(c) for c in new], [f.name for f in others] + ["size", "shingle", "place", "brief"]
+                )
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in others)
+    return sets.mapInArrow(first, f"{schema}, size bigint, shingle bigint, place bigint, brief boolean")
+
+
+def joined_within_groups(groups: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``classes`` (id, class_id) joined by every link between members of a group that are in different classes.
+
+    ``groups`` has (id, band). Members of groups of several classes are paired where they share a rare shingle
+    so early that enough others can follow in both sets; all other pairs are known to be less similar. So a large
+    group isn't compared pair by pair, and no link is missed.
+    """
+    placed = groups.select("id", "band").join(classes, "id")
+    mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    open_members = placed.join(mixed.select("band"), "band", "left_semi").select("id", "class_id").distinct()
+    rare = stored(rare_shingles(stored(sets.join(open_members, "id"), "open-sets"), similarity), "rare-shingles")
+    columns = ("id", "class_id", "size", "place")
+    one, other = (rare.select("shingle", "brief", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
+    follow = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    close = (
+        (F.struct("size_a", "id_a") > F.struct("size_b", "id_b"))
+        & (F.col("class_id_a") != F.col("class_id_b"))
+        & (F.col("size_b") >= similarity * F.col("size_a") - 1e-6)
+        & ((1 + similarity) * follow >= similarity * (F.col("size_a") + F.col("size_b")) - 1e-6)
+    )
+    pairs = one.drop("brief").join(other.where("brief").drop("brief"), "shingle").where(close)
+    pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "pairs")
+    links = similar_pairs(pairs, sets, similarity)
+    for end in ("a", "b"):
+        links = links.join(classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
+    joined = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.select(F.col("id").alias("class_id"), F.col("class_id").alias("joined"))
+    classes = classes.join(joined, "class_id", "left").select("id", F.coalesce("joined", "class_id").alias("class_id"))
+    return stored(classes, "labels")
 
 
 def near_copy_classes(
@@ -225,9 +277,9 @@ def near_copy_classes(
     without words are in classes of their own. Rows that repeat an id share its class.
 
     Within a band's group, members are first paired with one centre, which joins
-    the groups that are copies of one text. Groups that still hold several classes
-    are then compared throughout, so that no link is missed where many documents
-    share passages. No group, link or class is gathered in one task or on the driver.
+    the groups that are copies of one text. In groups that still hold several classes
+    every other link is then found by the rare shingles that its ends share. No group, link or
+    class is gathered in one task or on the driver.
     """
     found = stored(sketches(documents, id_column, text, words, bands, rows), "sketches")
     copies = found.where("copy_key is not null").groupBy("copy_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
@@ -245,7 +297,7 @@ def near_copy_classes(
     linked = members.join(components(links), "id", "left")
     classes = stored(linked.select("id", F.coalesce("class_id", "id").alias("class_id")), "labels")
     # A pair that shares two neighbouring bands shares each of them, so the single bands hold every pair.
-    classes = compared_throughout(groups.where(F.col("nth") < bands), classes, pairs, sets, similarity)
+    classes = joined_within_groups(groups.where(F.col("nth") < bands), classes, sets, similarity)
 
     moved = copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
     moved = moved.where("n > 1 or class_id is not null").select("copy_key", F.coalesce("class_id", "first").alias("class_id"))
