@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesieve.llm.shared import WORD, preceding_rows, shard_count, shard_of, stored
+from namesieve.llm.shared import WORD, preceding_rows, shard_count, stored
 
 
 def word_count(text: str | Column) -> Column:
@@ -62,8 +62,8 @@ def mix_sources(
     Returns ``row`` (a struct of the document's own columns, so no name can
     clash, or of ``columns``, which must hold the id), size (its words), source_size, target (the words its source should
     give, see ``source_targets``) and copies, from 0 to ``most`` rounded up.
-    Documents are taken in order of size class, so the words taken come close
-    to the target. The same seed gives the same copies in every run. A NULL text
+    Documents are taken in order of size class and then of a hash of their id, so the words taken come close
+    to the target. The same seed gives the same copies in every run, whatever the session's settings. A NULL text
     or one without words has size 0; a source without words is never taken; a
     NULL source is a source of its own. Repeated rows are separate documents.
 
@@ -76,9 +76,12 @@ def mix_sources(
         F.struct(*columns).alias("row"),
         word_count(F.col(text)).alias("size"),
         key.alias("key"),
+        F.shiftrightunsigned(F.xxhash64(id_column), 1).alias("draw"),
         F.xxhash64(text).alias("tie"),
-        shard_of(shard_count(spark), id_column).alias("shard"),
-    ).withColumn("size_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
+    )
+    # A shard is a range of the draw, so that the documents' order doesn't depend on the number of shards.
+    shard = F.floor(F.shiftrightunsigned("draw", 32) * shard_count(spark) / F.lit(1 << 31)).cast("int")
+    rows = rows.withColumn("shard", shard).withColumn("size_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
     cells = stored(
         rows.groupBy("key", "size_class", "shard").agg(F.count("*").alias("rows"), F.sum("size").alias("words")),
         "source-sizes",
@@ -88,7 +91,7 @@ def mix_sources(
     targets = source_targets(sources, weights, most).drop("source")
     starts = preceding_rows(cells, ["key"], "size_class").drop("rows", "words").join(targets, "key")
     cell = ["key", "size_class", "shard"]
-    order = Window.partitionBy(*cell).orderBy("size", F.col("row")[id_column], "tie")
+    order = Window.partitionBy(*cell).orderBy("draw", F.col("row")[id_column], "tie")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     crossed = F.floor(F.col("rank") * expected + offset) - F.floor((F.col("rank") - 1) * expected + offset)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,28 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert dict(zip(again.doc_id, again.copies)) == dict(zip(rows.doc_id, rows.copies))
 
 
+def test_copies_match_one_running_sum_for_any_number_of_partitions(spark):
+    docs = documents(spark, [prose(i, 1 + i * i % 70) for i in range(400)], [f"s{i % 4}" for i in range(400)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("4", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            draws = [F.xxhash64("row.doc_id").alias("hash"), F.xxhash64(F.concat(F.lit("="), "row.source"), F.lit(0)).alias("offset")]
+            rows = mixing.mix_sources(docs).select("row.doc_id", "row.source", *draws, "size", "source_size", "target", "copies")
+            found.append(sorted(rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+    for source in {r.source for r in found[0]}:
+        own = sorted((math.floor(8 * math.log2(r.size + 1)), (r.hash % 2**64) >> 1, r) for r in found[0] if r.source == source)
+        place = (own[0][2].offset % 2**20) / 2**20
+        for _, _, r in own:
+            reached = place + r.target / r.source_size
+            assert r.copies == math.floor(reached + 1e-9) - math.floor(place + 1e-9)
+            place = reached
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = documents(spark, [prose(i, 20) for i in range(60)])
     mixed = mixing.mixed_documents(docs)
