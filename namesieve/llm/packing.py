@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesieve.llm.shared import preceding_rows, shard_count, shard_of
-from namesieve.llm.tokens import word_encoder
+from namesieve.llm.tokens import text_encoder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, ids_crc32 bigint"
 
@@ -44,7 +44,7 @@ def token_pieces(
     width = 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = []

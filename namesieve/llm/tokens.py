@@ -1,9 +1,4 @@
-"""Token ids of whole texts with a byte-level BPE vocabulary.
-
-A byte-level BPE never merges across the boundary before a word's leading
-space, so a text's ids are the ids of its words in a row. Each process keeps
-the ids of the words it has met, and most words of a corpus are repeats.
-"""
+"""Token ids of whole texts with a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -15,17 +10,20 @@ from pathlib import Path
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile(r"\s{1000}")
+
 
-class WordEncoder:
+class TextEncoder:
     """Encodes texts to the ids that ``tokenizers`` gives for the same vocabulary file.
 
-    The ids come as little-endian bytes, four to an id, or two with ``wide``
-    off. The first ``cached_words`` different words are remembered. With
+    The ids come as little-endian bytes, four to an id, or two with ``wide`` off. With
     ``special`` off, a special token's spelling in a text is ordinary text, so the
-    ids never include the special token itself.
+    ids never include the special token itself. Texts go through the faster library
+    ``tiktoken``, except for those with special tokens or with long runs of white space, on which its pattern
+    search fails. Nothing is remembered between texts.
     """
 
-    def __init__(self, path: str, wide: bool = True, cached_words: int = 400_000, special: bool = True):
+    def __init__(self, path: str, wide: bool = True, special: bool = True):
         import tiktoken
         from tokenizers import Tokenizer
 
@@ -39,46 +37,24 @@ class WordEncoder:
             for token, i in self.whole.get_vocab(with_added_tokens=False).items()
             if token not in added
         }
-        self.words = tiktoken.Encoding("words", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
-        self.special = re.compile("|".join(map(re.escape, added))) if added and special else None
-        self.limit = cached_words
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.plain = tiktoken.Encoding("plain", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+        self.special = list(added) if special else []
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens added, as bytes."""
-        if self.special and self.special.search(text):
-            return self._whole(text)
-        head, *rest = text.split(" ")
-        ids = self.first.get(head)
-        if ids is None:
-            ids = self._remember(self.first, head, head)
-        parts = [ids, *map(self.later.get, rest)]
-        at = -1
-        for _ in range(parts.count(None)):
-            at = parts.index(None, at + 1)
-            word = rest[at - 1]
-            if not word or word[0].isspace():  # white space runs are cut as a whole
-                return self._whole(text)
-            parts[at] = self._remember(self.later, word, " " + word)
-        return b"".join(parts)
-
-    def _whole(self, text: str) -> bytes:
-        return array(self.typecode, self.whole.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _remember(self, cache: dict[str, bytes], word: str, text: str) -> bytes:
-        ids = array(self.typecode, self.words.encode_ordinary(text)).tobytes()
-        if len(cache) < self.limit and len(word) <= 64:
-            cache[word] = ids
-        return ids
+        if any(token in text for token in self.special) or LONG_SPACE.search(text):
+            ids = self.whole.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.plain.encode_ordinary(text)
+        return array(self.typecode, ids).tobytes()
 
 
-@functools.lru_cache(maxsize=2)
-def word_encoder(path: str, wide: bool = True, special: bool = True) -> WordEncoder:
-    """One encoder per process, vocabulary, width and use of special tokens."""
+@functools.lru_cache(maxsize=1)
+def text_encoder(path: str, wide: bool = True, special: bool = True) -> TextEncoder:
+    """The encoder that a process used last is kept."""
     if not Path(path).is_file():
         raise FileNotFoundError(f"no tokenizer file at {path}")
-    return WordEncoder(path, wide, special=special)
+    return TextEncoder(path, wide, special)
 
 
 def _byte_letters() -> dict[str, int]:

@@ -13,11 +13,11 @@ from tokenizers import Tokenizer
 
 from corpus import documents, prose
 from namesieve.llm import packing
-from namesieve.llm.tokens import WordEncoder
+from namesieve.llm.tokens import TextEncoder
 
 ODD_TEXTS = [
     "", " ", "  ", "a  b", "a \n b", "a\n \nb", "x <|endoftext|> y", "   x", "a\t \tb  ", "don't  we'll ",
-    "日本 語 ١٢", "a\x1c \x1cb", "a\x85 \x85b", "a \x1cb", "é ́x", "x" * 5000, "tail \n",
+    " " * 5000 + "a", "日本 語 ١٢", "a\x1c \x1cb", "a\x85 \x85b", "a \x1cb", "é ́x", "x" * 5000, "tail \n",
 ]
 
 
@@ -26,8 +26,8 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_word_encoder_gives_the_ids_of_the_whole_text(vocabulary):
-    encoder, whole = WordEncoder(vocabulary, cached_words=20), Tokenizer.from_file(vocabulary)
+def test_text_encoder_gives_the_ids_of_the_whole_text(vocabulary):
+    encoder, whole = TextEncoder(vocabulary), Tokenizer.from_file(vocabulary)
     for text in [*ODD_TEXTS, *(prose(i, 60) for i in range(20)), *ODD_TEXTS]:
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, repr(text)
@@ -35,7 +35,7 @@ def test_word_encoder_gives_the_ids_of_the_whole_text(vocabulary):
 
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet=" \n\tab1.'é ", max_size=30))
-def test_word_encoder_on_any_white_space(text):
+def test_text_encoder_on_any_white_space(text):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = _encoder(vocabulary)
     ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
@@ -43,7 +43,7 @@ def test_word_encoder_on_any_white_space(text):
 
 
 def _encoder(path, known={}):
-    return known.setdefault(path, WordEncoder(path))
+    return known.setdefault(path, TextEncoder(path))
 
 
 @settings(max_examples=200, deadline=None)
