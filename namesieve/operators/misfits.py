@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.single import trimmed
@@ -22,6 +22,16 @@ SCRIPT_LANGUAGES = {
 }
 
 
+def _lowered(value: Column) -> Column:
+    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def is_placeholder(trimmed_name: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """A listed value, or one character three or more times; the case of A to Z doesn't matter."""
+    value = _lowered(trimmed_name)
+    return value.isin(*placeholders) | ((F.length(value) >= 3) & (F.replace(value, F.left(value, F.lit(1)), F.lit("")) == ""))
+
+
 def placeholder_values(
     df: DataFrame, group: str = "source_id", name: str = "name", placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
@@ -30,10 +40,8 @@ def placeholder_values(
     Outer white space and the case of A to Z don't matter. NULL groups count
     together; NULL and blank names are no placeholders.
     """
-    value = F.translate(trimmed(F.col(name)), string.ascii_uppercase, string.ascii_lowercase)
-    values = df.select(group, value.alias("placeholder"))
-    repeated = (F.length("placeholder") >= 3) & (F.replace("placeholder", F.left("placeholder", F.lit(1)), F.lit("")) == "")
-    found = values.where(F.col("placeholder").isin(*placeholders) | repeated)
+    values = df.select(group, _lowered(trimmed(F.col(name))).alias("placeholder"))
+    found = values.where(is_placeholder(F.col("placeholder"), placeholders))
     return found.groupBy(group, "placeholder").agg(F.count("*").alias("row_count"))
 
 

@@ -26,9 +26,12 @@ from namesieve.operators import (
     features,
     learning,
     lengths,
+    lookalikes,
+    matching,
     misfits,
     parts,
     prevalence,
+    reliability,
     reviews as R,
     scoring,
     spelling,
@@ -37,6 +40,7 @@ from namesieve.operators.entries import utc_date
 from namesieve.plans.anomaly_job import AnomalyJobPaths, run_anomaly_job
 from namesieve.plans.load_job import LoadPaths, run_validated_load
 from namesieve.plans.parts_job import PartsJobPaths, run_parts_job
+from namesieve.plans.repair_job import RepairPaths, run_repair
 from namesieve.plans.triage_job import TriagePaths, run_triage
 from namesieve.sources import sinks
 from namesieve.sources.tables import read_catalog_table, read_table, table_path
@@ -452,6 +456,29 @@ def entry_triage(spark, tables_dir):
     return run_triage(_entries(spark, tables_dir), read_table(spark, tables_dir, "name_reviews"), paths)
 
 
+def name_repair_job(spark, tables_dir):
+    """Write every entry's repaired name and the entries without a usable one; returns the former."""
+    return run_repair(_entries(spark, tables_dir), RepairPaths.under(new_run_dir(spark, "name_repair")))
+
+
+def lookalike_names(spark, tables_dir):
+    """Names that hide Cyrillic or Greek letters among Latin ones, with their plain spelling."""
+    return lookalikes.lookalike_names(_entries(spark, tables_dir))
+
+
+def reviewer_reliability(spark, tables_dir):
+    """How often each reviewer recognises invalid and valid names, estimated from names with several reviewers."""
+    reviews = read_table(spark, tables_dir, "name_reviews")
+    verdicts, path = reliability.shared_verdicts(reviews, _entries(spark, tables_dir)), new_run_dir(spark, "shared_verdicts")
+    sinks.write_parquet(verdicts, path)
+    return reliability.reviewer_rates(reviews, sinks.read_back(spark, path, verdicts.schema))
+
+
+def probable_person_matches(spark, tables_dir):
+    """For each person record, the other one that most probably describes the same person."""
+    return matching.probable_person_matches(_persons(spark, tables_dir))
+
+
 def holdout_invalid_name_scores(spark, tables_dir, cutoff=dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)):
     """Learned invalid-name probabilities beside the verdicts of reviews from ``cutoff`` on."""
     reviews = read_table(spark, tables_dir, "name_reviews")
