@@ -31,13 +31,14 @@ INLINE = set(
     " samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3"}
 
 #: Elements that never hold article text.
 NEVER = set(
     "aside audio button canvas datalist dialog footer form head iframe map menu nav noscript object script select"
     " style svg template textarea title video xmp".split()
 )
-#: Words in a class, id, role or label that mark an element as something beside the article.
+#: Words that name something beside the article. A class, role or label does so if it has no words but these and ``PLAIN``.
 BESIDE = set(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies discussion disqus footer gdpr header login masthead menu modal"
@@ -45,7 +46,13 @@ BESIDE = set(
     " promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor"
     " sponsored subscribe subscription toolbar widget widgets".split()
 )
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+PLAIN = set(
+    "area articles bar block body bottom box button buttons container content form global icons inner item items left"
+    " link links list main media outer page post posts right section site thread top wrap wrapper".split()
+)
+#: Ids are mostly targets of links to a heading or section; in an article only these name something beside it.
+BESIDE_IDS = set("ads comments disqus footer navbar pagination respond sidebar".split())
+ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$|/)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -64,10 +71,10 @@ def main_text(page: str | None) -> str:
     articles = [
         (at, ends.get(at, len(tags)))
         for at, (_, _, closing, name, attributes) in enumerate(tags)
-        if name in ("article", "main") and not closing and not _words(attributes) & BESIDE
+        if name in ("article", "main") and not closing and not _names_beside(attributes, False)
     ]
     lines = _lines(page or "", tags, ends, articles)
-    marked = [(text, len(text) if inside else 0) for text, _, inside in lines]
+    marked = [(text, len(text)) if inside else ("", 0) for text, _, inside in lines]
     if any(length for _, length in marked):
         found = _between_surge_and_dive(marked, surge=1)
     else:
@@ -150,18 +157,28 @@ def _ends(tags: list) -> dict[int, int]:
     return ends
 
 
-def _words(attributes: str) -> set[str]:
-    return {w.lower() for a in ATTRIBUTE.findall(attributes) for w in WORDS.findall(a)} if attributes else set()
+def _names_beside(attributes: str, in_article: bool) -> bool:
+    """Whether a whole class, id, role or label names something beside the article, not just a part of a longer one.
+
+    An article may have a header of its own.
+    """
+    for kind, value in ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {w.lower() for w in WORDS.findall(name)}
+            found = words & (BESIDE_IDS if in_article and kind.lower() == "id" else BESIDE)
+            if found and words <= BESIDE | PLAIN and not (in_article and found == {"header"}):
+                return True
+    return False
 
 
 def _lines(page: str, tags: list, ends: dict, articles: list) -> list[tuple[str, int, bool]]:
-    """Every block's text, its length outside links, and whether it lies in a marked article.
+    """Every block's text, its length outside links (headings count in full), and whether it lies in a marked article.
 
     An element beside the article is one block without text.
     """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    linked, in_link, article_end = 0, False, -1
+    linked, in_link, in_heading, article_end = 0, False, False, -1
     ends_of_articles = dict(articles)
 
     def finish(at: int) -> None:
@@ -186,7 +203,9 @@ def _lines(page: str, tags: list, ends: dict, articles: list) -> list[tuple[str,
                 lines.append(("", 0, False))
             continue
         if name == "a":
-            in_link = not closing
+            in_link = not closing and not in_heading
+        elif name in HEADINGS:
+            in_heading = not closing
         elif name == "br":
             parts.append(" ")
         elif articles and name in ("article", "main") and not closing:
@@ -204,7 +223,7 @@ def _beside(at: int, name: str, attributes: str, ends: dict, articles: list, in_
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    if not _words(attributes) & BESIDE and not HIDDEN.search(attributes):
+    if not _names_beside(attributes, in_article) and not HIDDEN.search(attributes):
         return False
     return not any(at < first < ends.get(at, at) for first, _ in articles)
 

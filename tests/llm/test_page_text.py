@@ -62,3 +62,20 @@ def test_linked_blocks_of_a_marked_article_stay():
 def test_long_quoted_attributes_are_markup():
     value = "<b>shown on hover</b> " * 50
     assert main_text(f"<article><p data-note=\"{value}\">Text</p><p title='{value}'>More</p></article>") == "Text\nMore"
+
+
+def test_article_parts_with_telling_words_in_longer_names_stay():
+    page = (
+        '<article><header class="entry-header"><h1>Title</h1></header><h2 id="search-algorithms">Search</h2>'
+        '<section id="discussion"><p>Of results</p></section><p class="share-price">Up</p>'
+        '<div class="share-buttons">Share</div><div class="related-posts"><p>More</p></div><div id="comments">First!</div></article>'
+    )
+    assert main_text(page).split("\n") == ["Title", "Search", "Of results", "Up"]
+
+
+def test_text_between_two_articles_goes():
+    assert main_text("<article><p>One</p></article><p>Between</p><article><p>Two</p></article>") == "One\nTwo"
+
+
+def test_a_linked_title_stays_without_a_marked_article():
+    assert main_text(f"<div><h1><a href=x>Title</a></h1><p>{LONG}</p><p>{LONG}</p></div>") == f"Title\n{LONG}\n{LONG}"
