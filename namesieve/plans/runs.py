@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from namesieve.functions.scoring import ScoreRules
 from namesieve.operators import (
+    activity,
     corrections,
     drift,
     duplicates,
@@ -479,6 +480,16 @@ def probable_person_matches(spark, tables_dir):
     return matching.probable_person_matches(_persons(spark, tables_dir))
 
 
+def source_change_points(spark, tables_dir):
+    """The day on which each source's share of HIGH names changed most, and whether that is more than chance."""
+    return activity.source_change_points(_entries(spark, tables_dir))
+
+
+def entry_sessions(spark, tables_dir):
+    """Each source's entries in sessions of continuous typing."""
+    return activity.entry_sessions(_entries(spark, tables_dir))
+
+
 def holdout_invalid_name_scores(spark, tables_dir, cutoff=dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)):
     """Learned invalid-name probabilities beside the verdicts of reviews from ``cutoff`` on."""
     reviews = read_table(spark, tables_dir, "name_reviews")
