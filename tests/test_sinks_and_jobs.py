@@ -199,7 +199,7 @@ def test_anomaly_job_writes_every_listing(spark, folder):
     from namesieve.operators import examples, lengths
     from namesieve.plans.anomaly_job import AnomalyJobPaths, run_anomaly_job
 
-    names = ["Ann Lee", "", None, "王芳", "x", "@", "J..D", "O'Neil-Smith", "a" * 60, "Dr. Who", "Ann Lee"]
+    names = ["Ann Lee", "", None, "王芳", "x", "@", "J..D", "Noor D'Arcy-Ek", "a" * 60, "Dr. Who", "Ann Lee"]
     df = entry_rows(spark, [(i, 1, n, T0, T0) for i, n in enumerate(names)])
     paths = AnomalyJobPaths.under(os.path.join(folder, "anomaly"))
     report = {(r.section, r.metric): (r.value, r.pct) for r in run_anomaly_job(df, paths).collect()}
