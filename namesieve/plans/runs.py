@@ -595,4 +595,5 @@ def streaming_prevalence_windows(spark, tables_dir):
     sink, checkpoint = _stream_folders(spark, "streaming_prevalence_windows")
     stream = streams.entries_stream(spark, table_path(tables_dir, "name_entries"))
     streams.run_until_done(streams.prevalence_windows(stream, sink, checkpoint))
-    return streams.read_windows(spark, sink, input_ended=True)
+    streams.close_windows(spark, sink)
+    return streams.read_windows(spark, sink)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -81,14 +81,20 @@ def high_priority_alerts(
 
 
 def _counted(
-    stream: DataFrame, sink: str, checkpoint: str, count: Callable[[DataFrame], DataFrame], available_now: bool
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    count: Callable[[DataFrame], DataFrame],
+    available_now: bool,
+    then: Callable[[SparkSession, int], None] = lambda spark, batch_id: None,
 ) -> StreamingQuery:
-    """Store each batch's new entries under ``sink``/entries and their counts under ``sink``/counts."""
+    """Store each batch's new entries under ``sink``/entries and their counts under ``sink``/counts, ``then`` go on."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = store_new_entries(batch, batch_id, f"{sink}/entries")
         new = batch.sparkSession.read.schema(batch.schema).parquet(folder)
         write_parquet(count(new), f"{sink}/counts/batch={batch_id}")
+        then(batch.sparkSession, batch_id)
 
     return _start(stream.select("entry_id", "name", "entered_at", "loaded_at"), write, checkpoint, available_now)
 
@@ -129,7 +135,10 @@ def prevalence_windows(
     rules: ScoreRules = DEFAULT_RULES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Hourly windows of entry time with problem counts; read them with ``read_windows``.
+    """Hourly windows of entry time with problem counts, each written once; read them with ``read_windows``.
+
+    Entries arrive in load order, so a window is final when an entry was loaded ``lateness`` after the window's
+    end. The batch with that entry writes the window, to a folder that only a replay of the batch replaces.
 
     Rows loaded more than ``lateness`` after they were entered are never
     counted. That rule uses the row's own two times, and windows are summed over
@@ -148,21 +157,33 @@ def prevalence_windows(
         )
         return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *WINDOW_COLUMNS[2:])
 
-    return _counted(on_time, sink, checkpoint, count, available_now)
+    def emit(spark: SparkSession, batch_id: int) -> None:
+        loads = read_back(spark, f"{sink}/entries", STORED_KEY)
+        earlier = F.when(F.col("batch") < batch_id, F.col("loaded_at"))
+        before, newest = loads.agg(F.max(earlier), F.max("loaded_at")).first()
+        closed = F.col("window_end") + F.expr(f"INTERVAL {lateness}")
+        final = (closed < F.lit(newest).cast("timestamp")) & F.coalesce(closed >= F.lit(before).cast("timestamp"), F.lit(True))
+        write_parquet(_summed_windows(spark, sink, final), f"{sink}/windows/batch={batch_id}")
 
+    return _counted(on_time, sink, checkpoint, count, available_now, emit)
 
-def read_windows(spark: SparkSession, sink: str, input_ended: bool = False, lateness: str = "2 hours") -> DataFrame:
-    """The windows that can no longer change, or all of them once the input has ended.
 
-    Entries arrive in load order, so a window is final when an entry was loaded
-    ``lateness`` after the window's end.
-    """
-    windows = read_back(spark, f"{sink}/counts", WINDOW_SCHEMA).groupBy("window_start", "window_end")
-    windows = windows.agg(*[F.sum(c).alias(c) for c in WINDOW_COLUMNS[2:]])
-    if input_ended:
-        return windows
-    newest = read_back(spark, f"{sink}/entries", STORED_KEY).agg(F.max("loaded_at")).first()[0]
-    return windows.where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") < F.lit(newest).cast("timestamp"))
+def _summed_windows(spark: SparkSession, sink: str, wanted: Column) -> DataFrame:
+    """The wanted windows with their counts over all batches."""
+    windows = read_back(spark, f"{sink}/counts", WINDOW_SCHEMA).where(wanted).groupBy("window_start", "window_end")
+    return windows.agg(*[F.sum(c).alias(c) for c in WINDOW_COLUMNS[2:]])
+
+
+def read_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """The windows written so far."""
+    return read_back(spark, f"{sink}/windows", WINDOW_SCHEMA)
+
+
+def close_windows(spark: SparkSession, sink: str) -> None:
+    """Write the windows that are still open, once the input has ended. Doing so again changes nothing."""
+    written = read_back(spark, f"{sink}/windows", T.StructType([*WINDOW_SCHEMA.fields, T.StructField("batch", T.LongType())])).where("batch >= 0")
+    still_open = _summed_windows(spark, sink, F.lit(True)).join(written.select("window_start"), "window_start", "left_anti")
+    write_parquet(still_open.select(*WINDOW_COLUMNS), f"{sink}/windows/batch=-1")
 
 
 def run_until_done(query: StreamingQuery) -> None:

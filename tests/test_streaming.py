@@ -65,10 +65,13 @@ def test_category_counts_over_restarts(spark, sf001, chunks):
 
 def test_windows_do_not_depend_on_batches(spark, sf001, chunks):
     _, _, sink, _ = feed(spark, chunks, streams.prevalence_windows, "windows")
-    got = streams.read_windows(spark, sink, input_ended=True).toPandas()
     want = duck(sf001).execute(streams.STREAMING_PREVALENCE_WINDOWS_SQL).df()
-    assert_same_rows(got, want)
-    assert 0 < streams.read_windows(spark, sink).count() < len(want)
+    written = set(streams.read_windows(spark, sink).collect())
+    assert 0 < len(written) < len(want)
+    for _ in range(2):
+        streams.close_windows(spark, sink)
+        assert_same_rows(streams.read_windows(spark, sink).toPandas(), want)
+    assert written < set(streams.read_windows(spark, sink).collect())
 
 
 def test_entries_out_of_load_order_are_all_scored(spark, odd):
@@ -90,5 +93,6 @@ def test_an_entry_dated_ahead_closes_no_window(spark):
     for size in (1, len(data)):
         chunks = [rows(spark, data[i : i + size], NAME_ENTRIES_SCHEMA) for i in range(0, len(data), size)]
         _, _, sink, _ = feed(spark, chunks, streams.prevalence_windows, "ahead")
-        found.append(sorted(map(tuple, streams.read_windows(spark, sink, input_ended=True).collect())))
+        streams.close_windows(spark, sink)
+        found.append(sorted(map(tuple, streams.read_windows(spark, sink).collect())))
     assert found[0] == found[1] and len(found[0]) == 5
