@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -548,13 +549,25 @@ def daily_partition_scoring(spark, tables_dir):
     return sinks.read_back(spark, path, sinks.SCORED_DAY_SCHEMA)
 
 
-def scored_entries_upsert(spark, tables_dir):
-    """Merge every load day in date order into an initially empty scored table, the last day twice."""
-    entries = _entries(spark, tables_dir)
-    target = os.path.join(new_run_dir(spark, "scored_entries_upsert"), "scored")
-    days = [r["day"] for r in entries.select(utc_date(F.col("loaded_at")).alias("day")).distinct().orderBy("day").collect()]
-    for day in [*days, *days[-1:]]:
-        sinks.upsert_scored_entries(spark, sinks.loaded_on(entries, day), target, merge=day.toordinal())
+def scored_entries_upsert(spark, tables_dir, at_once=8):
+    """Merge every load day into an initially empty scored table, ``at_once`` days at a time, and the last day twice."""
+    folder = new_run_dir(spark, "scored_entries_upsert")
+    target, by_day = os.path.join(folder, "scored"), os.path.join(folder, "entries")
+    # Entries are put into a folder per load day first, so that no merge has to search the whole table.
+    entries = _entries(spark, tables_dir).withColumn("load_date", utc_date(F.col("loaded_at")))
+    sinks.write_parquet(sinks.clustered_for_partitions(entries, "load_date"), by_day, partition_by=["load_date"])
+    stored = sinks.read_back(spark, by_day, entries.schema)
+    days = [r["load_date"] for r in stored.select("load_date").distinct().orderBy("load_date").collect()]
+    schema = entries.drop("load_date").schema
+
+    def merge(day: dt.date) -> None:
+        batch = spark.read.schema(schema).parquet(f"{by_day}/load_date={day}")
+        sinks.upsert_scored_entries(spark, batch, target, merge=day.toordinal())
+
+    with ThreadPoolExecutor(at_once) as pool:  # merges are numbered by day, so they may finish in any order
+        list(pool.map(merge, days))
+    for day in days[-1:]:
+        merge(day)
     return sinks.read_scored_entries(spark, target)
 
 
