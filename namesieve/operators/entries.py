@@ -163,7 +163,7 @@ def review_outcome_by_category(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("is_invalid")).alias("invalid_reviews"),
     )
-    unique = scored_entries(entries, ())
+    unique = scored_entries(entries, (), rules=rules)
     joined = per_entry.join(unique, "entry_id", "inner")
     per_band = joined.groupBy("anomaly_category").agg(
         F.sum("reviews").alias("reviews"), F.sum("invalid_reviews").alias("invalid_reviews")

@@ -265,9 +265,9 @@ def surname_concentration(
     top = counts.withColumn("r", F.row_number().over(window)).where(F.col("r") == 1).select(
         group, F.col(last).alias("top_last_name"), F.col("n").alias("top_records")
     )
-    joined = per_group.join(top, group, "inner")
+    joined = per_group.join(top, per_group[group].eqNullSafe(top[group]), "inner")
     return joined.select(
-        group, "records", "distinct_last_names", "top_last_name", "top_records",
+        per_group[group], "records", "distinct_last_names", "top_last_name", "top_records",
         (F.col("top_records") / F.col("records")).alias("top_share"),
     )
 
