@@ -1,9 +1,9 @@
 """Text quality by the perplexity of a Kneser-Ney n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over letter classes. All
-trusted text is counted, in shards by n-gram. With 32 classes and order 4 there
-are at most 2^20 n-grams, so the finished table has a fixed size (4 MB): it is
-sent to every task, and scoring a document moves no n-grams at all.
+The model is an interpolated modified Kneser-Ney model over letters (code points).
+N-grams are rows: they are counted, discounted and given their probabilities in
+joins and groups. Documents are dealt over blocks, and each block gets the
+probabilities of the n-grams that occur in it, so no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -12,136 +12,167 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from namesieve.llm.shared import stored
-from namesieve.llm.texts import mix, span_hashes, text_bytes, word_spans
+from namesieve.llm.texts import mix, slices, span_array, span_hashes, text_bytes, word_spans
 
-ORDER = 4
-BITS = 5
-SPACE, FOREIGN, CAPITAL, DIGIT, PUNCTUATION, SYMBOL = 0, 27, 28, 29, 30, 31
+ORDER = 5
+#: Letters of the documents in one block, about.
+BLOCK = 1 << 24
+#: Bytes of text that are worked on at once.
+PART = 1 << 19
+#: Hashes are looked up by their upper bits in tables of so many slots.
+SLOTS = 1 << 21
+SLOT = np.uint64(64 - 21)
 
 
-def _letter_classes() -> np.ndarray:
-    """The class of every byte: a to z, then groups. A letter outside ASCII counts by its first byte."""
-    table = np.full(256, SYMBOL, np.uint8)
-    table[[9, 10, 11, 12, 13, 32]] = SPACE
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = CAPITAL
-    table[ord("0") : ord("9") + 1] = DIGIT
-    table[[ord(c) for c in ".,;:?!'\"()-"]] = PUNCTUATION
-    table[0xC0:] = FOREIGN
-    return table
+def ngram_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram that ends at each letter: bytes, each n-gram's first byte and end, each text's letters, and repeats.
 
-
-CLASSES = _letter_classes()
-
-
-def ngram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each letter, as a number below 2^20, and each text's number of letters.
-
-    A text starts after ``ORDER - 1`` spaces. A word equal to the word before it is
-    spelled in classes that follow no pattern, since a model of letters would
-    otherwise find repeated words likely.
+    A text starts after ``ORDER - 1`` spaces. ``repeats`` marks the letters of words that equal the word before.
     """
-    data, offsets = text_bytes(texts)
-    classes = CLASSES[data]
+    data, offsets = text_bytes(pc.binary_join_element_wise(" " * (ORDER - 1), texts.fill_null(""), ""))
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    before = np.searchsorted(starts, offsets)
+    own = np.ones(len(starts), bool)
+    own[before[:-1, None] + np.arange(ORDER - 1)] = False
+    letter = np.flatnonzero(own)
+
     first, last, counts = word_spans(data, offsets)
     hashes = span_hashes(data, first, last)
-    starts = np.zeros(len(first) + 1, bool)
-    starts[np.cumsum(counts) - counts] = True
-    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & ~starts[1:-1]) + 1 if len(first) else first
+    opening = np.zeros(len(first) + 1, bool)
+    opening[np.cumsum(counts) - counts] = True
+    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & ~opening[1:-1]) + 1 if len(first) else first
     marks = np.zeros(len(data) + 1, np.int8)
     marks[first[again]] = 1
     marks[last[again]] -= 1
-    repeated = np.cumsum(marks[:-1]) > 0
-
-    letters = (data & 0xC0) != 0x80
-    before = np.concatenate([[0], np.cumsum(letters)])[offsets]
-    classes, lengths = classes[letters], np.diff(before)
-    nth = np.arange(len(classes)) - np.repeat(before[:-1], lengths)
-    unlikely = (mix(nth.astype(np.uint64)) % np.uint64(1 << BITS)).astype(np.uint8)
-    classes = np.where(repeated[letters], unlikely, classes)
-    codes = classes.astype(np.uint32)
-    for k in range(1, ORDER):
-        earlier = np.zeros(len(classes), np.uint32)
-        earlier[k:] = classes[: max(0, len(classes) - k)]
-        codes |= np.where(nth >= k, earlier, 0).astype(np.uint32) << np.uint32(BITS * k)
-    return codes, lengths
+    repeats = np.cumsum(marks[:-1], dtype=np.int8)[starts[letter]] > 0
+    return data, starts[letter - ORDER + 1], np.append(starts, len(data))[letter + 1], np.diff(before) - ORDER + 1, repeats
 
 
 def ngram_counts(texts: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the column ``text``: (code, n), from all rows and whole texts."""
+    """How often each n-gram occurs in the column ``text``: (gram, n), from all rows and whole texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS * ORDER, np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                codes, _ = ngram_codes(batch["text"].slice(at, 512))
-                total += np.bincount(codes, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
+            for part in slices(batch, "text", PART):
+                data, first, last, _, _ = ngram_spans(part["text"])
+                _, at, n = np.unique(span_hashes(data, first, last), return_index=True, return_counts=True)
+                grams = span_array(data, first[at], last[at]).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([grams, pa.array(n)], ["gram", "n"])
+
+    return texts.select("text").mapInArrow(count, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
-    return texts.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
+def alphabet(counts: DataFrame) -> int:
+    """The number of different letters that n-grams end with, and one for all unknown letters."""
+    return counts.select(F.substring("gram", ORDER, 1)).distinct().count() + 1
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of the last letter of every n-gram, from the n-grams' counts.
 
-    The highest order uses counts, lower ones the number of different letters
-    that come before. Each order takes one of three discounts off a count of
-    1, 2, or more, and gives what it took to the order below; the lowest is uniform.
+def _discount(counts: DataFrame) -> Column:
+    """What is taken off a count ``n`` of 1, 2, or more."""
+    some = counts.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
+    share = some[0] / (some[0] + 2 * some[1]) if some[0] else 0.5
+    one, two, more = (
+        float(np.clip(k - (k + 1) * share * some[k] / some[k - 1], 0.1, k)) if some[k - 1] else 0.5 for k in (1, 2, 3)
+    )
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def kneser_ney(grams: DataFrame, counts: DataFrame, letters: int) -> DataFrame:
+    """The probability of the last letter of each of ``grams`` after the others: (gram, p).
+
+    The highest order uses ``counts``, lower ones the number of different letters
+    that come before. Each order gives what its discounts took to the order below; the lowest
+    is uniform over ``letters``.
     """
-    letters = 1 << BITS
-    tables = [counts.astype(np.float64)]
+    seen, wanted = [counts], [grams.select("gram").distinct()]
     for _ in range(ORDER - 1):
-        tables.append((tables[-1] > 0).reshape(letters, -1).sum(axis=0).astype(np.float64))
-    probability = np.full(1, 1 / letters)
-    for table in reversed(tables):
-        some = [(table == k).sum() for k in range(1, 5)]
-        share = some[0] / (some[0] + 2 * some[1]) if some[0] else 0.5
-        discounts = [0.0] + [
-            float(np.clip(k - (k + 1) * share * some[k] / some[k - 1], 0.1, k)) if some[k - 1] else 0.5 for k in (1, 2, 3)
-        ]
-        taken = np.minimum(np.array(discounts)[np.minimum(table, 3).astype(int)], table)
-        by_context = table.reshape(-1, letters)
-        total = by_context.sum(axis=1, keepdims=True)
-        left = taken.reshape(-1, letters).sum(axis=1, keepdims=True)
-        lower = np.tile(probability.reshape(-1, letters) if probability.size > 1 else np.full((1, letters), 1 / letters), 1)
-        lower = np.tile(lower, (len(by_context) // len(lower), 1))
-        seen = np.maximum(total, 1)
-        mixed = (by_context - taken.reshape(-1, letters)) / seen + left / seen * lower
-        probability = np.where(total > 0, mixed, lower).reshape(-1)
-    return np.log(probability)
-
-
-def trained(trusted: DataFrame) -> np.ndarray:
-    """The model of the column ``text`` of ``trusted``; without any text it is uniform."""
-    counts = np.zeros(1 << BITS * ORDER, np.int64)
-    found = ngram_counts(trusted).toArrow()  # at most 2^20 rows, whatever the size of the corpus
-    counts[found["code"].to_numpy()] = found["n"].to_numpy()
-    return kneser_ney(counts)
-
-
-def with_surprise(documents: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
-    """``row`` (a struct of the document's own columns), its letters and its nats per letter (0 without letters)."""
-    table = documents.sparkSession.sparkContext.broadcast(model.astype(np.float32))
-
-    @F.arrow_udf("struct<letters: bigint, nats: double>")
-    def surprise(texts: pa.Array) -> pa.Array:
-        letters, nats = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for at in range(0, len(texts), 512):
-            codes, lengths = ngram_codes(texts.slice(at, 512))
-            sums = np.concatenate([[0.0], np.cumsum(table.value[codes], dtype=np.float64)])
-            ends = np.cumsum(lengths)
-            letters.append(lengths)
-            nats.append((sums[ends - lengths] - sums[ends]) / np.maximum(lengths, 1))
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(letters)), pa.array(np.concatenate(nats))], ["letters", "nats"]
-        )
-
-    return documents.select(F.struct("*").alias("row"), surprise(F.col(text)).alias("s")).select("row", "s.*")
+        shorter = F.substring("gram", 2, ORDER).alias("gram")
+        seen.append(stored(seen[-1].groupBy(shorter).agg(F.count("*").alias("n")), "ngram-counts"))
+        wanted.append(stored(wanted[-1].select(shorter).distinct(), "ngrams"))
+    found = None
+    for order in range(1, ORDER + 1):
+        context = F.substring("gram", 1, order - 1).alias("context")
+        table = seen[ORDER - order].withColumn("taken", _discount(seen[ORDER - order]))
+        contexts = table.groupBy(context).agg(F.sum("n").alias("total"), F.sum("taken").alias("left"))
+        rows = wanted[ORDER - order].join(table, "gram", "left").withColumn("context", context)
+        rows = rows.join(contexts, "context", "left").withColumn("lower", F.substring("gram", 2, ORDER))
+        if found is None:
+            rows = rows.withColumn("p", F.lit(1 / letters))
+        else:
+            rows = rows.join(found.withColumnRenamed("gram", "lower"), "lower")
+        own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0))
+        mixed = F.coalesce((own + F.col("left") * F.col("p")) / F.col("total"), "p")
+        found = stored(rows.select("gram", mixed.alias("p")), "ngram-probabilities")
+    return found
+
+
+def _block_ngrams(placed: DataFrame, text: str) -> DataFrame:
+    """Every n-gram of the documents with its hash and the blocks it occurs in: (gram, code, blocks)."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest = np.zeros(SLOTS, np.uint64)  # most repetitions are left out here, the others when n-grams are grouped
+        for batch in batches:
+            for part in slices(batch, "text", PART):
+                data, first, last, lengths, _ = ngram_spans(part["text"])
+                codes = span_hashes(data, first, last)
+                block = np.repeat(part["block"].to_numpy(), lengths)
+                keys = codes + mix(block.astype(np.uint64))
+                fresh = np.flatnonzero(latest[keys >> SLOT] != keys)
+                keys, at = np.unique(keys[fresh], return_index=True)
+                latest[keys >> SLOT], at = keys, fresh[at]
+                columns = [span_array(data, first[at], last[at]).cast(pa.string()), codes[at].view(np.int64), block[at]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "code", "block"])
+
+    found = placed.select("block", F.col("row")[text].alias("text")).repartition("block")
+    found = found.mapInArrow(distinct, "gram string, code bigint, block bigint")
+    return found.groupBy("gram", "code").agg(F.collect_set("block").alias("blocks"))
+
+
+def with_surprise(documents: DataFrame, counts: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``row`` (a struct of the document's own columns), its letters and its nats per letter (0 without letters).
+
+    ``counts`` are the n-grams of trusted text. Letters of a word that equals the word before it count as
+    unknown ones, since a model of letters would otherwise find repeated words likely.
+    """
+    size = documents.agg(F.sum(F.length(text))).first()[0] or 0
+    block = F.pmod(F.xxhash64(id_column, text), F.lit(size // BLOCK + 1))
+    placed = documents.select(F.struct("*").alias("row"), block.alias("block"))
+    letters = alphabet(counts)
+    grams = stored(_block_ngrams(placed, text), "block-ngrams")
+    priced = grams.join(kneser_ney(grams, counts, letters), "gram")
+    priced = priced.select(F.explode("blocks").alias("block"), "code", (-F.log("p")).alias("nats"))
+
+    def surprise(rows: pa.Table, priced: pa.Table) -> pa.Table:
+        codes = priced["code"].to_numpy().view(np.uint64)
+        order = np.argsort(codes)
+        codes, costs = codes[order], priced["nats"].to_numpy()[order]
+        slots = np.searchsorted(codes >> SLOT, np.arange(SLOTS, dtype=np.uint64))
+        sizes, nats = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for batch in rows.select(["row"]).to_batches():
+            texts = pa.RecordBatch.from_arrays([pc.struct_field(batch["row"], text)], ["text"])
+            for part in slices(texts, "text", PART):
+                data, first, last, lengths, repeats = ngram_spans(part["text"])
+                hashes = span_hashes(data, first, last)
+                at = slots[hashes >> SLOT]
+                other = np.flatnonzero(codes[at] != hashes)
+                while len(other):  # every n-gram of the block is there
+                    at[other] += 1
+                    other = other[codes[at[other]] != hashes[other]]
+                cost = np.where(repeats, np.log(letters), costs[at])
+                sums, ends = np.concatenate([[0.0], np.cumsum(cost)]), np.cumsum(lengths)
+                sizes.append(lengths)
+                nats.append((sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1))
+        found = [rows["row"], pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nats))]
+        return pa.table(found, ["row", "letters", "nats"])
+
+    schema = StructType([placed.schema["row"], StructField("letters", LongType()), StructField("nats", DoubleType())])
+    return placed.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(surprise, schema)
 
 
 def scored(
@@ -169,24 +200,28 @@ def scored(
     and the others train the model, since a model finds text it has seen too likely. Languages without trusted text share the limit of all
     trusted text; without any trusted text, and for texts without letters, all is kept.
     """
-    key = F.col(id_column)
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("trusted")).distinct()
-    texts = documents.select(key.alias("id"), F.col(text).alias("text"), F.col(language).alias("language"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     limiting = F.pmod(F.xxhash64("trusted"), F.lit(held_out)) == 0
-    model = trained(texts.join(trusted.where(~limiting).hint("merge"), F.col("id") == F.col("trusted"), "left_semi"))
-    known = with_surprise(texts, model).select("row.id", "row.language", "letters", "nats").where("letters > 0")
-    known = stored(known, "surprise").join(trusted.where(limiting), F.col("id") == F.col("trusted"), "left_semi")
+    training = texts.join(trusted.where(~limiting).hint("merge"), F.col("id") == F.col("trusted"), "left_semi")
+    counts = stored(ngram_counts(training), "ngram-counts")
+    row = F.col("row")
+    kept_columns = F.struct(*[row[c].alias(c) for c in columns or documents.columns]).alias("row")
+    used = dict.fromkeys([*(columns or documents.columns), id_column, text, language])
+    rows = with_surprise(documents.select(*used), counts, id_column, text)
+    rows = rows.select(kept_columns, row[id_column].alias("id"), row[language].alias("language"), "letters", "nats")
+    rows = stored(rows, "surprise")
+    known = rows.drop("row").where("letters > 0")
+    known = known.join(trusted.where(limiting), F.col("id") == F.col("trusted"), "left_semi")
     middle, high = (F.percentile_approx("nats", F.lit(q), F.lit(10_000)) for q in (0.5, quantile))
     levels = [middle.alias("middle"), (middle + F.greatest(slack * (high - middle), F.lit(least))).alias("limit")]
     (overall,) = known.agg(*levels).collect()
     by_language = stored(known.where("language is not null").groupBy("language").agg(*levels), "limits")
 
-    kept_columns = F.struct(*[F.col("row")[c].alias(c) for c in columns]) if columns else F.col("row")
-    rows = with_surprise(documents, model, text).withColumn("language", F.col("row")[language])
     level = {c: F.coalesce(c, F.lit(overall[c]).cast("double")) for c in ("middle", "limit")}
     judged = (F.col("nats") * F.col("letters") + level["middle"] * short) / (F.col("letters") + short)
     return rows.join(by_language, "language", "left").select(
-        kept_columns.alias("row"),
+        "row",
         F.exp("nats").alias("perplexity"),
         F.exp(level["limit"]).alias("limit"),
         F.coalesce((judged <= level["limit"]) | (F.col("letters") == 0), F.lit(True)).alias("kept"),

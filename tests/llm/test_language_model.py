@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,12 +11,12 @@ from corpus import documents, prose
 from namesieve.llm import language_model as L
 
 
-def test_codes_follow_each_text_alone():
-    codes, lengths = L.ngram_codes(pa.array(["ab é", None, "", "A1"]))
-    a, b = 1, 2
-    assert lengths.tolist() == [4, 0, 0, 2]
-    assert codes[:3].tolist() == [a, a << 5 | b, (a << 5 | b) << 5]
-    assert codes[4:].tolist() == [L.CAPITAL, L.CAPITAL << 5 | L.DIGIT]
+def test_ngrams_follow_each_text_alone():
+    data, first, last, lengths, repeats = L.ngram_spans(pa.array(["ab é", None, "", "A1", "ж ж"]))
+    assert lengths.tolist() == [4, 0, 0, 2, 3]
+    grams = [bytes(data[a:b]).decode() for a, b in zip(first, last)]
+    assert grams == ["    a", "   ab", "  ab ", " ab é", "    A", "   A1", "    ж", "   ж ", "  ж ж"]
+    assert repeats.tolist() == [False] * 8 + [True]
 
 
 def test_counts_cover_every_letter(spark):
@@ -23,11 +25,11 @@ def test_counts_cover_every_letter(spark):
     assert counted == docs.selectExpr("sum(length(text))").collect()[0][0]
 
 
-def plain_probability(counts, gram):
-    """Kneser-Ney as the formulas read, for one n-gram (a tuple of letters)."""
+def plain_probability(counts, gram, letters):
+    """Kneser-Ney as the formulas read, for one n-gram."""
     order = len(gram)
     if not order:
-        return 1 / 32
+        return 1 / letters
     tables = [counts]
     while len(next(iter(tables[-1]))) > order:
         lower = {}
@@ -41,7 +43,7 @@ def plain_probability(counts, gram):
         min(max(k - (k + 1) * share * some[k] / some[k - 1], 0.1), k) if some[k - 1] else 0.5 for k in (1, 2, 3)
     ]
     after = {g: c for g, c in table.items() if g[:-1] == gram[:-1]}
-    lower = plain_probability(counts, gram[1:])
+    lower = plain_probability(counts, gram[1:], letters)
     if not after:
         return lower
     taken = sum(min(discount[min(c, 3)], c) for c in after.values())
@@ -49,16 +51,31 @@ def plain_probability(counts, gram):
     return (own - min(discount[min(own, 3)], own) + taken * lower) / sum(after.values())
 
 
-def test_model_matches_the_formulas_and_sums_to_one():
-    rng = np.random.default_rng(5)
-    counts = np.zeros(1 << 20, np.int64)
-    np.add.at(counts, rng.integers(0, 4, (300, 4)) @ np.array([1 << 15, 1 << 10, 1 << 5, 1]), 1)
-    model = np.exp(L.kneser_ney(counts))
-    assert np.allclose(model.reshape(-1, 32).sum(axis=1), 1)
-    grams = {tuple(code >> 5 * k & 31 for k in (3, 2, 1, 0)): int(counts[code]) for code in np.flatnonzero(counts)}
-    for gram in product((0, 1, 3, 9), repeat=4):
-        code = sum(letter << 5 * (3 - k) for k, letter in enumerate(gram))
-        assert np.isclose(model[code], plain_probability(grams, gram)), gram
+def test_model_matches_the_formulas_and_sums_to_one(spark):
+    draw = random.Random(5)
+    counts = Counter("".join(draw.choices("aбc ", k=L.ORDER)) for _ in range(300))
+    table = spark.createDataFrame(list(counts.items()), "gram string, n bigint")
+    assert L.alphabet(table) == 5
+    grams = ["".join(g) for g in product("aбc ?", repeat=L.ORDER)]  # "?" is unknown
+    found = L.kneser_ney(spark.createDataFrame([(g,) for g in grams], "gram string"), table, 5).collect()
+    model = {r.gram: r.p for r in found}
+    assert len(found) == len(grams)
+    sums = Counter()
+    for gram, p in model.items():
+        sums[gram[:-1]] += p
+    assert np.allclose(list(sums.values()), 1)
+    for gram in grams[::7]:
+        assert np.isclose(model[gram], plain_probability(counts, gram, 5)), gram
+
+
+def test_letters_outside_ascii_are_told_apart(spark):
+    """Invented words in Cyrillic letters, and the same letters in an order that no trusted text has."""
+    words = "привет мир добрый день город река".split()
+    texts = [" ".join(random.Random(i).choices(words, k=60)) for i in range(80)]
+    docs = documents(spark, texts + [t[::-1] for t in texts[:5]]).selectExpr("*", "'ru' lang")
+    labels = spark.range(60).selectExpr("id doc_id", "1 quality")
+    kept = L.readable(docs, labels)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(80)]
 
 
 def test_unlike_documents_go_and_the_rest_keeps_its_columns(spark):
