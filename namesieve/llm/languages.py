@@ -25,16 +25,23 @@ from namesieve.llm.texts import SpanHashes, slices, span_array, span_bytes, span
 STRETCH = 40
 #: A piece's probability is counted with this factor for each of its bytes, so that products stay in a double's range.
 LIFT = 64.0
+#: Numbers that are worked on at once when words are scored; so many stay in a processor's cache.
+WORK = 1 << 19
 #: Share of a piece's probability that comes from the language, from all languages together, and from all pieces alike.
 SHARES = (0.989, 0.01, 0.001)
 
 
 @dataclass
 class Pieces:
-    """The vocabulary: the pieces' sorted hashes, their lengths, and where the hashes of each 20-bit prefix start."""
+    """The vocabulary: the pieces' lengths, and a table of all beginnings of pieces.
+
+    The table has the beginnings' sorted hashes, the number of the piece that each one is (-1 if it is none),
+    and where the hashes of each 20-bit prefix start.
+    """
 
-    hashes: np.ndarray
     lengths: np.ndarray
+    hashes: np.ndarray
+    numbers: np.ndarray
     starts: np.ndarray
 
     @classmethod
@@ -45,18 +52,22 @@ class Pieces:
         found = [p for p in found if len(p) <= longest]
         if sum(len(p) == 1 for p in found) != 256:
             raise ValueError(f"{path} has no piece for some byte")
+        whole = set(found)
+        found += sorted({p[:k] for p in found for k in range(1, len(p))} - whole)
         ends = np.cumsum([len(p) for p in found])
         lengths = np.array([len(p) for p in found])
         hashes = span_hashes(np.frombuffer(b"".join(found), np.uint8), ends - lengths, ends)
         order = np.argsort(hashes)
+        is_piece = order < len(found) - len(set(found) - whole)
         starts = np.searchsorted(hashes[order] >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64))
-        return cls(hashes[order], lengths[order], starts.astype(np.int32))
+        numbers = np.where(is_piece, np.cumsum(is_piece) - 1, -1)
+        return cls(lengths[order][is_piece], hashes[order], numbers, starts.astype(np.int32))
 
     def __len__(self) -> int:
-        return len(self.hashes)
+        return len(self.lengths)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are pieces, and their numbers."""
+        """Which of the hashes are beginnings of pieces, and the numbers of the pieces they are (or -1)."""
         prefix = (hashes >> np.uint64(44)).astype(np.int64)
         piece, end = self.starts[prefix], self.starts[prefix + 1]
         at = np.flatnonzero(piece < end)
@@ -65,7 +76,7 @@ class Pieces:
         while len(at):
             same = self.hashes[piece] == hashes[at]
             places.append(at[same])
-            numbers.append(piece[same])
+            numbers.append(self.numbers[piece[same]])
             more = ~same & (piece + 1 < end)
             at, piece, end = at[more], piece[more] + 1, end[more]
         return np.concatenate(places or [at]), np.concatenate(numbers or [piece])
@@ -94,7 +105,8 @@ class Lattice:
         for length in range(1, int(pieces.lengths.max()) + 1):
             at = at[left[at] >= length]
             same, piece = pieces.find(hashes.of(at, at + length))
-            found.append((at[same], np.full(len(same), length), piece))
+            at, whole = at[same], piece >= 0  # only beginnings of pieces can go on to longer ones
+            found.append((at[whole], np.full(whole.sum(), length), piece[whole]))
         at, length, piece = (np.concatenate(c) for c in zip(*found))
         begin = start[at].astype(np.uint8)
         order = np.argsort(begin, kind="stable")
@@ -111,12 +123,14 @@ class Lattice:
 
         ``weight`` has a row for each piece of the lattice and a column for each model.
         """
-        sums = np.zeros((len(self.sizes), len(self.cuts), weight.shape[1]))
-        sums[:, 0] = 1
+        words = len(self.sizes)
+        sums = np.zeros((len(self.cuts) * words, weight.shape[1]))  # all words at one byte lie together
+        sums[:words] = 1
+        target = self.length * words + self.word
         for t, here in self.steps():
-            word = self.word[here]  # with its length, each word comes once, so nothing is added twice at one place
-            sums[word, t + self.length[here]] += sums[word, t] * weight[here]
-        return sums
+            # With its length, each word comes once, so nothing is added twice at one place.
+            sums[t * words + target[here]] += sums[t * words : (t + 1) * words].take(self.word[here], axis=0) * weight[here]
+        return sums.reshape(len(self.cuts), words, -1).swapaxes(0, 1)
 
     def expected(self, weight: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece of the lattice is used in ``times`` of its word, over all segmentations by weight."""
@@ -256,7 +270,7 @@ class Scorer:
 
     def _of_words(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         scores = np.zeros((len(first), len(self.model.languages)))
-        block = max(1, (1 << 21) // ((STRETCH + 2) * len(self.model.languages)))
+        block = max(1, WORK // ((STRETCH + 2) * len(self.model.languages)))
         for k in range(0, len(first), block):
             spelled, cuts, word = stretches(data, first[k : k + block], last[k : k + block])
             lattice = Lattice.of(spelled, cuts, self.model.pieces)

@@ -97,3 +97,12 @@ def test_without_labelled_text_all_is_undetermined(spark):
     model = languages.trained(docs.select("text", F.lit(None).cast("string").alias("language")), VOCABULARY)
     assert [tuple(r)[1:] for r in languages.with_language(docs, model).collect()] == [("und", 0.0)] * 2
     assert languages.with_language(docs.limit(0), model).count() == 0
+
+
+def test_only_beginnings_of_pieces_are_looked_up_further(pieces, monkeypatch):
+    looked_up, find = [], languages.Pieces.find
+    monkeypatch.setattr(languages.Pieces, "find", lambda self, hashes: looked_up.append(len(hashes)) or find(self, hashes))
+    data, offsets = text_bytes(pa.array([" qzxjqzxjqzxjqzxj"] * 10))
+    lattice = languages.Lattice.of(data, offsets, pieces)
+    assert looked_up[0] == len(data) and sum(looked_up) < 4 * len(data)
+    assert (np.bincount(lattice.word) >= 17).all()
