@@ -23,6 +23,8 @@ from namesieve.llm.texts import BASE, mix, slices, text_bytes, word_hashes
 
 #: Shingles are counted in so many cells, whatever the size of the corpus.
 RARITY_CELLS = 1 << 20
+#: Bytes of text whose shingles are worked on at once.
+PART = 1 << 19
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,8 +89,7 @@ def sketches(
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, batch):
-                part = whole.slice(at, batch)
+            for part in slices(whole, "text", PART, batch):
                 texts = part["text"]
                 document, shingle, _ = shingles(texts, words)
                 tags = signatures(document, shingle, np.ones(len(shingle)), len(texts), registers)
@@ -119,8 +120,7 @@ def shingle_sets(documents: DataFrame, words: int, batch: int = 512) -> DataFram
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, batch):
-                part = whole.slice(at, batch)
+            for part in slices(whole, "text", PART, batch):
                 document, shingle, _ = shingles(part["text"], words)
                 cuts = np.searchsorted(document, np.arange(part.num_rows + 1))
                 sets = [shingle[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]

@@ -39,13 +39,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of at most ``most`` bytes of ``text``; a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, text: str, most: int = 2 << 20, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``most`` bytes of ``text`` and ``rows`` rows; a longer text is a part of its own."""
     ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy(), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
         upto = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+        upto = min(upto, at + rows) if rows else upto
         yield batch.slice(at, upto - at)
         at = upto
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from array import array
 from pathlib import Path
@@ -49,9 +48,8 @@ class TextEncoder:
         return array(self.typecode, ids).tobytes()
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(path: str, wide: bool = True, special: bool = True) -> TextEncoder:
-    """The encoder that a process used last is kept."""
+    """A new encoder. It takes about 40 MB, which a task frees with it."""
     if not Path(path).is_file():
         raise FileNotFoundError(f"no tokenizer file at {path}")
     return TextEncoder(path, wide, special)

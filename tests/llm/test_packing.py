@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import gc
 import os
+import weakref
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from corpus import documents, prose
 from namesieve.llm import packing
-from namesieve.llm.tokens import TextEncoder
+from namesieve.llm.tokens import TextEncoder, text_encoder
 
 ODD_TEXTS = [
     "", " ", "  ", "a  b", "a \n b", "a\n \nb", "x <|endoftext|> y", "   x", "a\t \tb  ", "don't  we'll ",
@@ -90,3 +92,9 @@ def test_repeated_rows_and_no_rows(spark, vocabulary):
 def test_lengths_beyond_the_capacity_are_refused(spark):
     with pytest.raises(ValueError, match="1..10"):
         packing.pack(spark.sql("select 1L doc_id, 0 piece, 11L length"), capacity=10)
+
+
+def test_an_encoder_is_freed_with_its_task(vocabulary):
+    encoder = weakref.ref(text_encoder(vocabulary))
+    gc.collect()
+    assert encoder() is None
