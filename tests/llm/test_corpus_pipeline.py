@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from corpus import prose
 
@@ -29,3 +31,14 @@ def test_pipeline_keeps_one_of_each_text_and_packs_it(spark, tmp_path):
     assert left["source mixing"] <= left["near dedup"]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() > 0
+
+
+def test_unreadable_text_outside_ascii_goes(spark, tmp_path):
+    """Invented Greek sentences; the last two documents have their letters in reverse."""
+    words = "καλημέρα κόσμε πόλη θάλασσα βουνό δρόμος".split()
+    texts = [" ".join(random.Random(i).choices(words, k=60)) for i in range(60)]
+    texts += [t[::-1] for t in texts[:2]]
+    docs = spark.createDataFrame([(i, t, "el", "a", len(t)) for i, t in enumerate(texts)], COLUMNS)
+    spark.range(50).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_unreadable(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(60)]
