@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from namesieve.llm.shared import stored
-from namesieve.llm.texts import mix, slices, span_array, span_hashes, text_bytes, word_spans
+from namesieve.llm.texts import SPACES, mix, slices, span_array, span_hashes, text_bytes, word_spans
 
 ORDER = 5
 #: Letters of the documents in one block, about.
@@ -36,6 +36,7 @@ def ngram_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     A text starts after ``ORDER - 1`` spaces. ``repeats`` marks the letters of words that equal the word before.
     """
     data, offsets = text_bytes(pc.binary_join_element_wise(" " * (ORDER - 1), texts.fill_null(""), ""))
+    data = np.where(SPACES[data], np.uint8(ord(" ")), data)  # all white space reads alike
     starts = np.flatnonzero((data & 0xC0) != 0x80)
     before = np.searchsorted(starts, offsets)
     own = np.ones(len(starts), bool)
