@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.shared import stored
+from namesieve.llm.shared import discard, stored
 from namesieve.llm.texts import BASE, mix, slices, text_bytes, word_hashes
 
 #: Shingles are counted in so many cells, whatever the size of the corpus.
@@ -237,7 +237,9 @@ def joined_within_groups(groups: DataFrame, classes: DataFrame, sets: DataFrame,
     placed = groups.select("id", "band").join(classes, "id")
     mixed = placed.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
     open_members = placed.join(mixed.select("band"), "band", "left_semi").select("id", "class_id").distinct()
-    rare = stored(rare_shingles(stored(sets.join(open_members, "id"), "open-sets"), similarity), "rare-shingles")
+    open_sets = stored(sets.join(open_members, "id"), "open-sets")
+    rare = stored(rare_shingles(open_sets, similarity), "rare-shingles")
+    discard(open_sets)
     columns = ("id", "class_id", "size", "place")
     one, other = (rare.select("shingle", "brief", *[F.col(c).alias(f"{c}_{end}") for c in columns]) for end in "ab")
     follow = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
@@ -249,6 +251,7 @@ def joined_within_groups(groups: DataFrame, classes: DataFrame, sets: DataFrame,
     )
     pairs = one.drop("brief").join(other.where("brief").drop("brief"), "shingle").where(close)
     pairs = stored(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "pairs")
+    discard(rare)
     links = similar_pairs(pairs, sets, similarity)
     for end in ("a", "b"):
         links = links.join(classes.select(F.col("id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
@@ -298,6 +301,7 @@ def near_copy_classes(
     classes = stored(linked.select("id", F.coalesce("class_id", "id").alias("class_id")), "labels")
     # A pair that shares two neighbouring bands shares each of them, so the single bands hold every pair.
     classes = joined_within_groups(groups.where(F.col("nth") < bands), classes, sets, similarity)
+    discard(sets, groups, pairs, links)
 
     moved = copies.join(classes.withColumnRenamed("id", "first"), "first", "left")
     moved = moved.where("n > 1 or class_id is not null").select("copy_key", F.coalesce("class_id", "first").alias("class_id"))

@@ -166,12 +166,14 @@ def training_sequences(placed: DataFrame) -> DataFrame:
     ``ids`` is the pieces' ids in order of their offsets (little-endian unsigned
     32-bit), ``doc_ids`` and ``lengths`` say which piece each stretch comes
     from, so that attention can be kept within documents. A sequence holds at
-    most the capacity of ids, whatever the size of the corpus.
+    most the capacity of ids, whatever the size of the corpus. Pieces are moved to their
+    sequence as plain rows, since half-collected lists take more room in a shuffle.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     return (
-        placed.groupBy("sequence_id")
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("length"))
         .select(
             "sequence_id",

@@ -89,6 +89,16 @@ def test_repeated_rows_and_no_rows(spark, vocabulary):
     assert packing.pack(packing.token_pieces(documents(spark, []), vocabulary)).count() == 0
 
 
+def test_pieces_are_collected_where_their_sequence_is(spark):
+    """Lists that are begun before the shuffle would take more room in it than the pieces."""
+    placed = spark.range(9).selectExpr(
+        "id % 3 sequence_id", "id offset", "1L length", "id doc_id", "0 piece", "binary('abcd') ids"
+    )
+    plan = packing.training_sequences(placed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("partial_collect_list") < plan.index("Exchange")
+
+
 def test_lengths_beyond_the_capacity_are_refused(spark):
     with pytest.raises(ValueError, match="1..10"):
         packing.pack(spark.sql("select 1L doc_id, 0 piece, 11L length"), capacity=10)
