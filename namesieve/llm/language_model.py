@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from namesieve.llm.shared import stored
+from namesieve.llm.shared import discard, stored
 from namesieve.llm.texts import SPACES, mix, slices, span_array, span_hashes, text_bytes, word_spans
 
 ORDER = 5
@@ -109,16 +109,56 @@ def kneser_ney(grams: DataFrame, counts: DataFrame, letters: int) -> DataFrame:
             rows = rows.join(found.withColumnRenamed("gram", "lower"), "lower")
         own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0))
         mixed = F.coalesce((own + F.col("left") * F.col("p")) / F.col("total"), "p")
-        found = stored(rows.select("gram", mixed.alias("p")), "ngram-probabilities")
+        lower, found = found, stored(rows.select("gram", mixed.alias("p")), "ngram-probabilities")
+        if lower is not None:
+            discard(lower)
+    discard(*seen[1:], *wanted[1:])
     return found
 
 
+def gathered(batches: Iterator[pa.RecordBatch], least: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``least`` bytes or more, but for the last."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= least:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def bundles(placed: DataFrame) -> DataFrame:
+    """The rows of each ``block`` in compressed bundles: (block, rows). They take a third less room in a shuffle."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in gathered(batches):
+            blocks = batch["block"].to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            found, first = np.unique(blocks[order], return_index=True)
+            for block, at in zip(found, np.split(order, first[1:])):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.take(pa.array(at)))
+                yield pa.RecordBatch.from_pydict({"block": [int(block)], "rows": [sink.getvalue().to_pybytes()]})
+
+    return placed.mapInArrow(bundle, "block bigint, rows binary")
+
+
+def unbundled(rows: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The rows in some bundles."""
+    for bundle in rows:
+        yield from pa.ipc.open_stream(bundle.as_buffer())
+
+
 def _block_ngrams(placed: DataFrame, text: str) -> DataFrame:
     """Every n-gram of the documents with its hash and the blocks it occurs in: (gram, code, blocks)."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         latest = np.zeros(SLOTS, np.uint64)  # most repetitions are left out here, the others when n-grams are grouped
-        for batch in batches:
+        for batch in (rows for bundled in batches for rows in unbundled(bundled["rows"])):
             for part in slices(batch, "text", PART):
                 data, first, last, lengths, _ = ngram_spans(part["text"])
                 codes = span_hashes(data, first, last)
@@ -130,7 +170,7 @@ def _block_ngrams(placed: DataFrame, text: str) -> DataFrame:
                 columns = [span_array(data, first[at], last[at]).cast(pa.string()), codes[at].view(np.int64), block[at]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "code", "block"])
 
-    found = placed.select("block", F.col("row")[text].alias("text")).repartition("block")
+    found = bundles(placed.select("block", F.col("row")[text].alias("text"))).repartition("block")
     found = found.mapInArrow(distinct, "gram string, code bigint, block bigint")
     return found.groupBy("gram", "code").agg(F.collect_set("block").alias("blocks"))
 
@@ -149,13 +189,18 @@ def with_surprise(documents: DataFrame, counts: DataFrame, id_column: str = "doc
     priced = grams.join(kneser_ney(grams, counts, letters), "gram")
     priced = priced.select(F.explode("blocks").alias("block"), "code", (-F.log("p")).alias("nats"))
 
-    def surprise(rows: pa.Table, priced: pa.Table) -> pa.Table:
-        codes = priced["code"].to_numpy().view(np.uint64)
+    def surprise(bundled: pa.Table, priced: pa.Table) -> pa.Table:
+        codes, costs = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for batch in unbundled(priced["rows"]):
+            codes.append(batch["code"].to_numpy())
+            costs.append(batch["nats"].to_numpy())
+        codes, costs = np.concatenate(codes).view(np.uint64), np.concatenate(costs)
         order = np.argsort(codes)
-        codes, costs = codes[order], priced["nats"].to_numpy()[order]
+        codes, costs = codes[order], costs[order]
         slots = np.searchsorted(codes >> SLOT, np.arange(SLOTS, dtype=np.uint64))
-        sizes, nats = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for batch in rows.select(["row"]).to_batches():
+        rows, sizes, nats = [], [], []
+        for batch in unbundled(bundled["rows"]):
+            rows.append(batch["row"])
             texts = pa.RecordBatch.from_arrays([pc.struct_field(batch["row"], text)], ["text"])
             for part in slices(texts, "text", PART):
                 data, first, last, lengths, repeats = ngram_spans(part["text"])
@@ -169,11 +214,11 @@ def with_surprise(documents: DataFrame, counts: DataFrame, id_column: str = "doc
                 sums, ends = np.concatenate([[0.0], np.cumsum(cost)]), np.cumsum(lengths)
                 sizes.append(lengths)
                 nats.append((sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1))
-        found = [rows["row"], pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nats))]
+        found = [pa.chunked_array(rows), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(nats))]
         return pa.table(found, ["row", "letters", "nats"])
 
     schema = StructType([placed.schema["row"], StructField("letters", LongType()), StructField("nats", DoubleType())])
-    return placed.groupBy("block").cogroup(priced.groupBy("block")).applyInArrow(surprise, schema)
+    return bundles(placed).groupBy("block").cogroup(bundles(priced).groupBy("block")).applyInArrow(surprise, schema)
 
 
 def scored(

@@ -68,6 +68,16 @@ def test_model_matches_the_formulas_and_sums_to_one(spark):
         assert np.isclose(model[gram], plain_probability(counts, gram, 5)), gram
 
 
+def test_bundles_hold_every_row_in_less_room(spark):
+    texts = [prose(i, 300) for i in range(200)] + [None, "", "é"]
+    placed = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 3 block").coalesce(2)
+    found = L.bundles(placed).collect()
+    rows = [(b.block, r) for b in found for part in L.unbundled(pa.array([b.rows])) for r in part.to_pylist()]
+    assert all(block == r["doc_id"] % 3 for block, r in rows)
+    assert {r["doc_id"]: r["text"] for _, r in rows} == dict(enumerate(texts)) and len(rows) == len(texts)
+    assert sum(len(b.rows) for b in found) < 0.6 * sum(len(t or "") for t in texts)
+
+
 def test_letters_outside_ascii_are_told_apart(spark):
     """Invented words in Cyrillic letters, and the same letters in an order that no trusted text has."""
     words = "привет мир добрый день город река".split()
